@@ -56,16 +56,21 @@ class Cycle:
         return self.base_key is not None and self.base_source is not None
 
 
-def cycle_settings(cycles: DataFrame, election: str) -> Cycle:
-    """The settings row of ``election`` (exact name); raises when it is not configured."""
-    rows = cycles.where(F.col("election_name") == F.lit(election)).limit(2).collect()
-    if not rows:
+def cycle_from_row(row, election: str) -> Cycle:
+    """Settings from a collected settings row; raises when the row is absent."""
+    if row is None or row["election_name"] is None:
         raise UnconfiguredElectionError(f"election {election!r} has no cycle settings")
-    r = rows[0].asDict()
+    r = row.asDict()
     r["targets"] = tuple(r["targets"] or ())
     return Cycle(**{k: r[k] for k in Cycle.__dataclass_fields__})
 
 
+def cycle_settings(cycles: DataFrame, election: str) -> Cycle:
+    """The settings row of ``election`` (exact name); raises when it is not configured."""
+    rows = cycles.where(F.col("election_name") == F.lit(election)).limit(1).collect()
+    return cycle_from_row(rows[0] if rows else None, election)
+
+
 def resolve_cycle(cycles: DataFrame, election: str, run_time: dt.datetime, source: str) -> DataFrame:
     """The published metadata row of the election's cycle.
 

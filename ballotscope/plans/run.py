@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ballotscope.operators import ballots as B
 from ballotscope.operators import cohorts as C
 from ballotscope.operators import voters as V
-from ballotscope.operators.cycles import Cycle, UnconfiguredElectionError, cycle_settings
+from ballotscope.operators.cycles import Cycle, UnconfiguredElectionError, cycle_from_row
 from ballotscope.sources.tables import Inputs
 
 # The run the stored tables describe: the morning list of 2026-11-24,
@@ -48,16 +48,27 @@ class ReportRun:
         self.source = source
 
     @cached_property
+    def _resolved(self):
+        """The election and its settings row, found with one small collected query."""
+        cycles = self.inputs.cycles
+        if self._election is not None:
+            rows = cycles.where(F.col("election_name") == F.lit(self._election)).limit(1).collect()
+            return self._election, (rows[0] if rows else None)
+        active = B.active_election(self.inputs.ballots)
+        rows = active.join(cycles, active["ElectionName"] == cycles["election_name"], "left").collect()
+        if not rows:
+            raise B.NoElectionError("the ballot list names no election")
+        return rows[0]["ElectionName"], rows[0]
+
+    @property
     def election(self) -> str:
         """The given election, else the active one in the ballot list."""
-        if self._election is not None:
-            return self._election
-        return B.detect_election(self.inputs.ballots)
+        return self._resolved[0]
 
     @cached_property
     def cycle(self) -> Cycle:
         """Settings of the election; raises when it is not configured."""
-        return cycle_settings(self.inputs.cycles, self.election)
+        return cycle_from_row(self._resolved[1], self.election)
 
     def require_cycle(self) -> Cycle:
         """The settings, resolved now so that a missing configuration fails before any write."""
