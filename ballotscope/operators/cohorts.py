@@ -85,28 +85,47 @@ def _members(df: DataFrame, tag: str, cd: Column) -> DataFrame:
     return df.select(F.lit(tag).alias("Cycle"), cd.cast("string").alias("CD"), "IDENTIFICATION_NUMBER")
 
 
+def now_members_from_matched(matched: DataFrame) -> DataFrame:
+    """NOW members as (Cycle, CD, Race) from kept ballots already joined to the voter file.
+
+    Each returned row of the join is one member with its voter's race, and an
+    unmatched ballot is one member with race 'X', exactly as a fresh join of
+    the returned ballots would give.
+    """
+    race = F.when(F.col("StateFileID").isNull(), F.lit(R.UNMATCHED_RACE)).otherwise(R.race_bucket("CodedRaceName"))
+    return matched.where(F.col("Returned")).select(
+        F.lit("NOW").alias("Cycle"), F.col("CONG_CODE_VALUE").alias("CD"), race.alias("Race")
+    )
+
+
 def stack_cohorts(
-    now_returned: DataFrame,
+    now_returned: DataFrame | None,
     base_history: DataFrame | None,
     extra_history: DataFrame | None,
     same_cut: DataFrame | None,
     voters: DataFrame,
+    now_raced: DataFrame | None = None,
 ) -> DataFrame:
     """Every cohort member as (Cycle, CD, Race), districts normalised, nothing deduplicated.
 
-    Cohorts without a configured source contribute no members.
+    Cohorts without a configured source contribute no members. ``now_raced``
+    gives NOW members already matched to the voter file (see
+    :func:`now_members_from_matched`), in place of ``now_returned``.
     """
-    parts = [_members(now_returned, "NOW", F.col("CONG_CODE_VALUE"))]
+    parts = [] if now_raced is not None else [_members(now_returned, "NOW", F.col("CONG_CODE_VALUE"))]
     if base_history is not None:
         parts.append(_members(early_voters(base_history), "BASE", F.col("CONG_CODE_VALUE")))
     if extra_history is not None:
         parts.append(_members(early_voters(extra_history), "EXTRA", F.lit(None)))
     if same_cut is not None:
         parts.append(_members(same_cut, "SAME", F.col("CONG_CODE_VALUE")))
-    members = parts[0]
-    for p in parts[1:]:
-        members = members.unionByName(p)
-    raced = attach_race(members, voters).select("Cycle", "CD", "Race")
+    raced = now_raced
+    if parts:
+        members = parts[0]
+        for p in parts[1:]:
+            members = members.unionByName(p)
+        joined = attach_race(members, voters).select("Cycle", "CD", "Race")
+        raced = joined if raced is None else raced.unionByName(joined)
     registered = voters.select(F.lit("REG").alias("Cycle"), F.col("CD"), R.race_bucket("CodedRaceName").alias("Race"))
     return raced.unionByName(registered).select("Cycle", R.normalize_district("CD").alias("CD"), "Race")
 

@@ -370,13 +370,15 @@ def _binned(source: str) -> str:
     WHERE s.Returned AND CAST(s.BALLOT_RECEIPT_DATE AS DATE) < {AS_OF_SQL}"""
 
 
-DAILY_CTE = f"""{KEPT_CTE},
-returned_days AS ({_binned('classified')}),
+_DAILY_PARTS = f"""returned_days AS ({_binned('classified')}),
 daily AS (
     SELECT ReturnDate, strftime(ReturnDate, '%A') AS DayOfWeek, {_DAY_COUNTS}
     FROM returned_days GROUP BY ReturnDate
 )"""
 
+DAILY_CTE = f"""{KEPT_CTE},
+{_DAILY_PARTS}"""
+
 DAILY_RETURNS_SQL = f"WITH {DAILY_CTE} SELECT * FROM daily ORDER BY ReturnDate"
 
 CUMULATIVE_RETURNS_SQL = f"""WITH {DAILY_CTE}
@@ -560,6 +562,16 @@ SELECT f.DaysOut,
        (SELECT count(*) FROM prior_dates p, cyc y WHERE p.d <= y.same_election_day - f.DaysOut) AS SameReturned
 FROM frame f ORDER BY f.DaysOut"""
 
+REFRESH_REPORTS_SQL = f"""WITH {PRECINCTS_CTE},
+{_DAILY_PARTS}
+SELECT 'precincts' AS Report, count(*) AS Records FROM precincts
+UNION ALL SELECT 'counties', count(*) FROM counties
+UNION ALL SELECT 'cds', 1
+UNION ALL SELECT 'summary', 1
+UNION ALL SELECT 'daily', count(*) FROM daily
+UNION ALL SELECT 'metadata', count(*) FROM cyc
+UNION ALL SELECT 'race', count(*) FROM cyc WHERE base_key IS NOT NULL AND base_source IS NOT NULL"""
+
 # Jobs whose SQL statement is stated here, by job name.
 STATEMENTS = {
     "load_inputs": LOAD_INPUTS_SQL,
@@ -615,4 +627,8 @@ STATEMENTS = {
     "baseline_comparison": BASELINE_COMPARISON_SQL,
     "turnout_by_district_race": TURNOUT_BY_DISTRICT_RACE_SQL,
     "pace_curve": PACE_CURVE_SQL,
+    "geographic_reports": PRECINCT_SUMMARY_SQL,
+    "write_report_records": PRECINCT_SUMMARY_SQL,
+    "daily_trend_report": CUMULATIVE_RETURNS_SQL,
+    "refresh_reports": REFRESH_REPORTS_SQL,
 }

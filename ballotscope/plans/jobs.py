@@ -21,7 +21,10 @@ from ballotscope.operators import trend as T
 from ballotscope.operators import views as VW
 from ballotscope.operators import voters as V
 from ballotscope.operators.cycles import resolve_cycle as _resolve_cycle
+from ballotscope.plans import publish as P
 from ballotscope.plans.run import AS_OF, RUN_TIME, SOURCE, ReportRun, most_common_county
+from ballotscope.sources.sinks import read_records, write_records
+from ballotscope.sources.storage import dataset_folder
 from ballotscope.sources.tables import Inputs, input_row_counts
 
 
@@ -311,3 +314,70 @@ def baseline_comparison(spark: SparkSession, data_dir: str, as_of: dt.date = AS_
 
 def turnout_by_district_race(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     return C.turnout_by_district_race(_run(spark, data_dir, as_of=as_of).cohort_counts)
+
+
+# -- publishing -------------------------------------------------------------------------
+
+
+def _folder(spark: SparkSession, data_dir: str, folder: str | None) -> str:
+    return folder or dataset_folder(spark, data_dir, "reports")
+
+
+def refresh_reports(
+    spark: SparkSession, data_dir: str, folder: str | None = None, as_of: dt.date = AS_OF
+) -> DataFrame:
+    """Run the morning batch and list each written report with its number of records."""
+    published = P.refresh(_run(spark, data_dir, as_of=as_of), _folder(spark, data_dir, folder))
+    return published.record_counts(spark)
+
+
+def geographic_reports(
+    spark: SparkSession, data_dir: str, folder: str | None = None, as_of: dt.date = AS_OF
+) -> DataFrame:
+    """Publish precincts, counties, cds and summary; return the precinct report."""
+    run = _run(spark, data_dir, as_of=as_of)
+    precincts = P.publish_geographic(run, P.Published(_folder(spark, data_dir, folder)))
+    return G.order_cells(precincts)
+
+
+def daily_trend_report(
+    spark: SparkSession, data_dir: str, folder: str | None = None, as_of: dt.date = AS_OF
+) -> DataFrame:
+    """Publish the daily series and then the metadata; return the daily series."""
+    run = _run(spark, data_dir, as_of=as_of)
+    return P.publish_trend(run, P.Published(_folder(spark, data_dir, folder))).orderBy("ReturnDate")
+
+
+def race_report(
+    spark: SparkSession, data_dir: str, folder: str | None = None, as_of: dt.date = AS_OF
+) -> DataFrame:
+    """Publish the race document (when a baseline is configured); return it flattened."""
+    run = _run(spark, data_dir, as_of=as_of)
+    published = P.Published(_folder(spark, data_dir, folder))
+    doc = P.publish_race(run, published)
+    if published.race_error:
+        raise RuntimeError(published.race_error)
+    statewide, districts = P.race_frames(run)
+    rows = C.race_report_rows(statewide, districts, run.cycle)
+    return rows if doc is not None else rows.limit(0)
+
+
+def cohort_document(
+    spark: SparkSession, data_dir: str, folder: str | None = None, as_of: dt.date = AS_OF
+) -> DataFrame:
+    """Publish the race document and return it as one row."""
+    run = _run(spark, data_dir, as_of=as_of)
+    published = P.Published(_folder(spark, data_dir, folder))
+    doc = P.publish_race(run, published)
+    if published.race_error:
+        raise RuntimeError(published.race_error)
+    return doc if doc is not None else P.race_document(run)
+
+
+def write_report_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the precinct report as JSON records and return the folder read back."""
+    run = _run(spark, data_dir)
+    precincts = G.order_cells(_precincts(run))
+    path = f"{_folder(spark, data_dir, folder)}/precinct_records"
+    write_records(precincts, path)
+    return read_records(spark, path, precincts.schema)
