@@ -572,6 +572,57 @@ UNION ALL SELECT 'daily', count(*) FROM daily
 UNION ALL SELECT 'metadata', count(*) FROM cyc
 UNION ALL SELECT 'race', count(*) FROM cyc WHERE base_key IS NOT NULL AND base_source IS NOT NULL"""
 
+# Brute force: every morning's run recomputed from the rows loaded by then.
+BACKFILL_DAILY_SUMMARIES_SQL = f"""WITH {ACTIVE_CTE},
+days AS (
+    SELECT CAST(unnest(generate_series(cycle_start, {AS_OF_SQL}, INTERVAL 1 DAY)) AS DATE) AS D FROM cyc
+),
+live AS (
+    SELECT b.* FROM ballots b JOIN active a ON b.ELECTION_NAME = a.ElectionName
+    WHERE {_LIVE}
+),
+snap AS (
+    SELECT d.D, l.*, {_RANK} AS StatusRank
+    FROM days d JOIN live l ON l.LOADED_AT < CAST(d.D AS TIMESTAMP) + INTERVAL 6 HOUR
+),
+best AS (
+    SELECT * EXCLUDE (pick) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY D, IDENTIFICATION_NUMBER ORDER BY {_BEST_ORDER}, LOADED_AT ASC NULLS LAST) AS pick
+        FROM snap
+    ) p
+    WHERE pick = 1
+),
+classified AS (
+    SELECT b.D, b.LOCALITY_NAME, b.PRECINCT_NAME, b.CONG_CODE_VALUE, v.VoterFileVANID,
+           v.CountyName AS VoterCounty, v.PrecinctName AS VoterPrecinct,
+           (b.BALLOT_RECEIPT_DATE IS NOT NULL AND b.StatusRank IN (1, 2, 3)) AS Returned,
+           (b.BALLOT_RECEIPT_DATE IS NULL AND coalesce({_fold('b.ONGOING')}, '') = 'true') AS Outstanding,
+           {_LEAN.replace('likelyparty', 'v.likelyparty').replace('SupportScore', 'v.SupportScore')} AS Lean
+    FROM best b LEFT JOIN voters v ON v.StateFileID = b.IDENTIFICATION_NUMBER
+),
+cells AS (
+    SELECT c.*, coalesce(c.VoterCounty, l.CountyName) AS CountyName,
+           coalesce(c.VoterPrecinct, c.PRECINCT_NAME) AS PrecinctName, c.CONG_CODE_VALUE AS CD
+    FROM classified c
+    LEFT JOIN localities l ON {_fold('l.LOCALITYNAME')} = {_fold('c.LOCALITY_NAME')}
+),
+per_day AS (
+    SELECT D, count(VoterFileVANID) AS TotalMatchedVoters,
+           count(CASE WHEN Returned THEN 1 END) AS VotedCount,
+           count(CASE WHEN Outstanding THEN 1 END) AS OutCount,
+           count(CASE WHEN Returned AND Lean = 'Dem' THEN 1 END) AS DemVotedCount,
+           count(CASE WHEN Returned AND Lean = 'Rep' THEN 1 END) AS RepVotedCount,
+           count(DISTINCT (CountyName, PrecinctName, CD)) AS PrecinctCount
+    FROM cells GROUP BY D
+)
+SELECT d.D AS SnapshotDate, coalesce(p.TotalMatchedVoters, 0) AS TotalMatchedVoters,
+       coalesce(p.VotedCount, 0) AS VotedCount, coalesce(p.OutCount, 0) AS OutCount,
+       coalesce(p.DemVotedCount, 0) AS DemVotedCount, coalesce(p.RepVotedCount, 0) AS RepVotedCount,
+       coalesce(p.PrecinctCount, 0) AS PrecinctCount
+FROM days d LEFT JOIN per_day p ON p.D = d.D
+ORDER BY SnapshotDate"""
+
 # Jobs whose SQL statement is stated here, by job name.
 STATEMENTS = {
     "load_inputs": LOAD_INPUTS_SQL,
@@ -631,4 +682,5 @@ STATEMENTS = {
     "write_report_records": PRECINCT_SUMMARY_SQL,
     "daily_trend_report": CUMULATIVE_RETURNS_SQL,
     "refresh_reports": REFRESH_REPORTS_SQL,
+    "backfill_daily_summaries": BACKFILL_DAILY_SUMMARIES_SQL,
 }

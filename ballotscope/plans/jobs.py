@@ -17,6 +17,7 @@ from ballotscope.functions import rules as R
 from ballotscope.operators import ballots as B
 from ballotscope.operators import cohorts as C
 from ballotscope.operators import geography as G
+from ballotscope.operators import snapshots as SN
 from ballotscope.operators import trend as T
 from ballotscope.operators import views as VW
 from ballotscope.operators import voters as V
@@ -246,6 +247,16 @@ def pace_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.pace_curve(run.now_returned, C.prior_returned(prior), c.election_day, c.same_election_day, horizon)
 
 
+def backfill_daily_summaries(
+    spark: SparkSession, data_dir: str, first_day: dt.date | None = None, last_day: dt.date = AS_OF
+) -> DataFrame:
+    """The statewide summary as each morning's run from the cycle start to ``last_day`` saw it."""
+    run = _run(spark, data_dir)
+    first = first_day or run.cycle.cycle_start
+    live = B.with_status_rank(run.live)
+    return SN.backfill_daily_summaries(live, run.inputs.voters, run.inputs.localities, first, last_day)
+
+
 # -- cohorts --------------------------------------------------------------------------
 
 
