@@ -683,4 +683,5 @@ STATEMENTS = {
     "daily_trend_report": CUMULATIVE_RETURNS_SQL,
     "refresh_reports": REFRESH_REPORTS_SQL,
     "backfill_daily_summaries": BACKFILL_DAILY_SUMMARIES_SQL,
+    "incremental_best_ballot": BEST_BALLOT_SQL,
 }

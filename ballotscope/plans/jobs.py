@@ -22,6 +22,7 @@ from ballotscope.operators import trend as T
 from ballotscope.operators import views as VW
 from ballotscope.operators import voters as V
 from ballotscope.operators.cycles import resolve_cycle as _resolve_cycle
+from ballotscope.plans import incremental as INC
 from ballotscope.plans import publish as P
 from ballotscope.plans.run import AS_OF, RUN_TIME, SOURCE, ReportRun, most_common_county
 from ballotscope.sources.sinks import read_records, write_records
@@ -392,3 +393,10 @@ def write_report_records(spark: SparkSession, data_dir: str, folder: str | None
     path = f"{_folder(spark, data_dir, folder)}/precinct_records"
     write_records(precincts, path)
     return read_records(spark, path, precincts.schema)
+
+
+def incremental_best_ballot(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Bring the stored best-ballot table up to date, one morning load at a time, and return it."""
+    run = _run(spark, data_dir)
+    table = INC.BestBallotTable(spark, folder or dataset_folder(spark, data_dir, "best_ballot_table"))
+    return INC.catch_up(table, run.live)

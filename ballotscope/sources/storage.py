@@ -53,3 +53,27 @@ def snapshot(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run wrote itself (never one named by an argument or the data)."""
+    hadoop_path, fs = _fs(spark, path)
+    fs.delete(hadoop_path, True)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the subfolders of ``path`` whose Spark write committed (they hold ``_SUCCESS``)."""
+    root, fs = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    names = []
+    for status in fs.listStatus(root):
+        if status.isDirectory() and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            names.append(status.getPath().getName())
+    return sorted(names)
