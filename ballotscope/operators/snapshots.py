@@ -29,7 +29,7 @@ from ballotscope.operators import voters as V
 # loaded before D at this hour.
 LOAD_CUTOFF_HOUR = 6
 
-_EPOCH = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+_EPOCH = dt.datetime(1970, 1, 1)
 _TIE_COLUMNS = ("CONG_CODE_VALUE", "LOCALITY_NAME", "PRECINCT_NAME", "ONGOING", "BALLOT_STATUS")
 _PAYLOAD = (
     "IDENTIFICATION_NUMBER",
@@ -54,7 +54,7 @@ def best_key(columns) -> Column:
     fields = [
         F.col("StatusRank").alias("k_rank"),
         received.isNull().alias("k_undated"),
-        (-F.timestamp_diff("MICROSECOND", _EPOCH, received)).alias("k_received"),
+        (-F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), received)).alias("k_received"),
     ]
     for c in _TIE_COLUMNS:
         fields += [F.col(c).isNull().alias(f"k_{c}_missing"), F.col(c).alias(f"k_{c}")]

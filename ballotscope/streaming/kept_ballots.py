@@ -1,0 +1,112 @@
+"""A voter's kept ballot as streaming state.
+
+Ballot rows arrive in batches; for each voter id (all NULL ids together
+count as one voter) the state store keeps the best row seen so far. When a
+batch brings a better row, the operator emits the change as two signed
+rows: the old kept ballot with Sign -1 and the new one with Sign +1. Every
+report downstream adds up signed contributions, so a report is corrected,
+not only appended to, when a kept ballot moves between cells, days or
+between returned and outstanding.
+
+The state is keyed and partitioned by voter id and checkpointed by Spark,
+so a restart resumes from the last committed batch. Python runs once per
+voter and batch on that voter's few rows.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from ballotscope.operators import ballots as B
+from ballotscope.sources import schemas
+
+KEPT_FIELDS = [*schemas.BALLOTS.fields, T.StructField("StatusRank", T.IntegerType(), True)]
+STATE_SCHEMA = T.StructType(KEPT_FIELDS)
+CHANGE_SCHEMA = T.StructType([*KEPT_FIELDS, T.StructField("Sign", T.IntegerType(), False)])
+NAMES = [f.name for f in KEPT_FIELDS]
+
+# The kept-ballot order: most resolved status, latest receipt (undated last),
+# then the tie-breakers ascending with NULLs last, then the earliest load.
+_ORDER = [
+    ("StatusRank", True),
+    ("BALLOT_RECEIPT_DATE", False),
+    ("CONG_CODE_VALUE", True),
+    ("LOCALITY_NAME", True),
+    ("PRECINCT_NAME", True),
+    ("ONGOING", True),
+    ("BALLOT_STATUS", True),
+    ("LOADED_AT", True),
+]
+
+
+def best_row(candidates: pd.DataFrame) -> pd.DataFrame:
+    """The first row of ``candidates`` in the kept-ballot order, as a one-row frame."""
+    cols, ascending = zip(*_ORDER)
+    ordered = candidates.sort_values(list(cols), ascending=list(ascending), na_position="last", kind="mergesort")
+    return ordered.head(1)
+
+
+def _same(a: pd.Series, b: pd.Series) -> bool:
+    for name in NAMES:
+        x, y = a[name], b[name]
+        if pd.isna(x) and pd.isna(y):
+            continue
+        if pd.isna(x) or pd.isna(y) or x != y:
+            return False
+    return True
+
+
+def _to_state(row: pd.Series) -> tuple:
+    out = []
+    for f in KEPT_FIELDS:
+        v = row[f.name]
+        if pd.isna(v):
+            out.append(None)
+        elif isinstance(f.dataType, T.TimestampNTZType):
+            out.append(pd.Timestamp(v).to_pydatetime())
+        elif isinstance(f.dataType, (T.LongType, T.IntegerType)):
+            out.append(int(v))
+        else:
+            out.append(v)
+    return tuple(out)
+
+
+def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    new = pd.concat(list(batches), ignore_index=True)[NAMES]
+    old = None
+    if state.exists:
+        old = pd.DataFrame([state.get], columns=NAMES)
+        for f in KEPT_FIELDS:
+            if isinstance(f.dataType, T.TimestampNTZType):
+                old[f.name] = pd.to_datetime(old[f.name])
+        candidates = pd.concat([old, new], ignore_index=True)
+    else:
+        candidates = new
+    best = best_row(candidates)
+    if old is not None and _same(old.iloc[0], best.iloc[0]):
+        return
+    state.update(_to_state(best.iloc[0]))
+    out = [best.assign(Sign=1)]
+    if old is not None:
+        out.append(old.assign(Sign=-1))
+    yield pd.concat(out, ignore_index=True)[[*NAMES, "Sign"]]
+
+
+def kept_ballot_changes(live: DataFrame) -> DataFrame:
+    """Signed changes of each voter's kept ballot, from a stream of live ballot rows.
+
+    The state function is shipped to the Python workers by value, so they
+    need no copy of this package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    ranked = B.with_status_rank(live).select(*NAMES)
+    return ranked.groupBy("IDENTIFICATION_NUMBER").applyInPandasWithState(
+        _update, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
