@@ -6,11 +6,11 @@ file, so its work is a scan and a small aggregate or join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotscope.functions import rules as R
-from ballotscope.operators.geography import CELL_KEYS, M15
+from ballotscope.operators.geography import M15
 
 
 def county_drilldown(precincts: DataFrame, county: str) -> DataFrame:
@@ -97,13 +97,67 @@ def approx_returned_voters_by_county(geo_classified: DataFrame, rsd: float = APP
     )
 
 
-__all__ = [
-    "CELL_KEYS",
-    "approx_returned_voters_by_county",
-    "county_drilldown",
-    "method_mix_by_county",
-    "search_names",
-    "turnout_by_county",
-    "turnout_by_precinct",
-    "with_total_row",
-]
+def turnout_by_district_lean(voters: DataFrame, classified: DataFrame) -> DataFrame:
+    """Returned and outstanding ballots per district and party lean against registered voters.
+
+    Registered voters are placed by the voter file's district, ballots by the
+    ballot's district, both normalised to two digits; only (district, lean)
+    pairs with registered voters appear.
+    """
+    district = R.normalize_district
+    registered = (
+        voters.select(district("CD").alias("CD"), R.party_lean().alias("Lean"))
+        .where(F.col("CD").isNotNull())
+        .groupBy("CD", "Lean")
+        .agg(F.count(F.lit(1)).alias("Registered"))
+    )
+    ballots = (
+        classified.select(district("CONG_CODE_VALUE").alias("CD"), "Lean", "Returned", "Outstanding")
+        .where(F.col("CD").isNotNull())
+        .groupBy("CD", "Lean")
+        .agg(
+            F.count(F.when(F.col("Returned"), 1)).alias("Voted"),
+            F.count(F.when(F.col("Outstanding"), 1)).alias("Out"),
+        )
+    )
+    return registered.join(ballots, ["CD", "Lean"], "left").select(
+        "CD",
+        "Lean",
+        "Registered",
+        F.coalesce("Voted", F.lit(0)).cast("long").alias("Voted"),
+        F.coalesce("Out", F.lit(0)).cast("long").alias("Out"),
+        R.share(F.coalesce("Voted", F.lit(0)), F.col("Registered")).alias("Turnout"),
+        R.share(F.coalesce("Out", F.lit(0)), F.col("Registered")).alias("OutShare"),
+    )
+
+
+# Precincts listed per district in the chase list.
+CHASE_LIST_SIZE = 10
+
+
+def outstanding_chase_precincts(precincts: DataFrame, size: int = CHASE_LIST_SIZE) -> DataFrame:
+    """Per district, the precinct cells with the most outstanding ballots, to direct ballot chasing.
+
+    Cells are ranked within their normalised district by OutCount, then
+    DemOutCount, both descending, then county and precinct name; only cells
+    with outstanding ballots are listed. The ranking runs over the precinct
+    table, which is bounded by the geography.
+    """
+    cells = precincts.withColumn("District", R.normalize_district("CD")).where(
+        F.col("District").isNotNull() & (F.col("OutCount") > 0)
+    )
+    w = Window.partitionBy("District").orderBy(
+        F.col("OutCount").desc(),
+        F.col("DemOutCount").desc(),
+        F.col("CountyName").asc_nulls_last(),
+        F.col("PrecinctName").asc_nulls_last(),
+        F.col("CD").asc_nulls_last(),
+    )
+    return (
+        cells.withColumn("Rank", F.row_number().over(w))
+        .where(F.col("Rank") <= size)
+        .select(
+            "District", "Rank", "CountyName", "PrecinctName", "CD", "OutCount", "DemOutCount", "RepOutCount",
+            "UnknownOutCount",
+        )
+    )

@@ -338,6 +338,33 @@ SELECT CountyName, CAST(count(DISTINCT IDENTIFICATION_NUMBER) AS DOUBLE) AS Retu
 FROM cells WHERE Returned AND CountyName IS NOT NULL AND IDENTIFICATION_NUMBER IS NOT NULL
 GROUP BY CountyName"""
 
+TURNOUT_BY_DISTRICT_LEAN_SQL = f"""WITH {KEPT_CTE},
+reg AS (
+    SELECT {_district('CD')} AS CD, {_LEAN} AS Lean, count(*) AS Registered
+    FROM voters WHERE {_district('CD')} IS NOT NULL GROUP BY ALL
+),
+done AS (
+    SELECT {_district('CONG_CODE_VALUE')} AS CD, Lean, count(CASE WHEN Returned THEN 1 END) AS Voted,
+           count(CASE WHEN Outstanding THEN 1 END) AS Out
+    FROM classified WHERE {_district('CONG_CODE_VALUE')} IS NOT NULL GROUP BY ALL
+)
+SELECT r.CD, r.Lean, r.Registered, coalesce(d.Voted, 0) AS Voted, coalesce(d.Out, 0) AS Out,
+       CAST(coalesce(d.Voted, 0) AS DOUBLE) / r.Registered AS Turnout,
+       CAST(coalesce(d.Out, 0) AS DOUBLE) / r.Registered AS OutShare
+FROM reg r LEFT JOIN done d ON d.CD = r.CD AND d.Lean = r.Lean"""
+
+OUTSTANDING_CHASE_PRECINCTS_SQL = f"""WITH {PRECINCTS_CTE},
+ranked AS (
+    SELECT {_district('CD')} AS District, *,
+           row_number() OVER (PARTITION BY {_district('CD')}
+                              ORDER BY OutCount DESC, DemOutCount DESC, CountyName ASC NULLS LAST,
+                                       PrecinctName ASC NULLS LAST, CD ASC NULLS LAST) AS Rank
+    FROM precincts WHERE {_district('CD')} IS NOT NULL AND OutCount > 0
+)
+SELECT District, CAST(Rank AS INTEGER) AS Rank, CountyName, PrecinctName, CD, OutCount, DemOutCount, RepOutCount,
+       UnknownOutCount
+FROM ranked WHERE Rank <= 10"""
+
 # -- daily series ---------------------------------------------------------------------------
 
 _DAY_COUNTS = """count(*) AS TotalReturned,
@@ -684,4 +711,6 @@ STATEMENTS = {
     "refresh_reports": REFRESH_REPORTS_SQL,
     "backfill_daily_summaries": BACKFILL_DAILY_SUMMARIES_SQL,
     "incremental_best_ballot": BEST_BALLOT_SQL,
+    "turnout_by_district_lean": TURNOUT_BY_DISTRICT_LEAN_SQL,
+    "outstanding_chase_precincts": OUTSTANDING_CHASE_PRECINCTS_SQL,
 }

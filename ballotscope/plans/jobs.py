@@ -216,6 +216,17 @@ def approx_returned_voters_by_county(spark: SparkSession, data_dir: str) -> Data
     return VW.approx_returned_voters_by_county(_run(spark, data_dir).cells)
 
 
+def turnout_by_district_lean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned and outstanding ballots per district and lean as shares of registered voters."""
+    run = _run(spark, data_dir)
+    return VW.turnout_by_district_lean(run.inputs.voters, run.matched)
+
+
+def outstanding_chase_precincts(spark: SparkSession, data_dir: str, size: int = VW.CHASE_LIST_SIZE) -> DataFrame:
+    """Per district, the precincts with the most ballots still out."""
+    return VW.outstanding_chase_precincts(_precincts(_run(spark, data_dir)), size)
+
+
 # -- daily series -------------------------------------------------------------------
 
 
