@@ -7,9 +7,10 @@ The table is stored as Parquet versions, one per applied load:
 A load is applied by reading the current version, adding the load's live
 rows, keeping each voter's best row and writing the next version. Spark
 commits a version by writing its ``_SUCCESS`` file last, so the newest
-committed version names the last applied load. A restart resumes after the last marked load,
-so no load is skipped or applied twice, and re-applying a load changes
-nothing because a voter's best row over the same rows is the same row.
+committed version names the last applied load. A restart resumes after
+that load, so no load is skipped or applied twice, and re-applying a load
+changes nothing because a voter's best row over the same rows is the same
+row.
 Versions written and superseded within one run are removed by that run.
 """
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ballotscope.operators import ballots as B
 from ballotscope.operators import cohorts as C
 from ballotscope.operators import voters as V
-from ballotscope.operators.cycles import Cycle, UnconfiguredElectionError, cycle_from_row
+from ballotscope.operators.cycles import Cycle, cycle_from_row
 from ballotscope.sources.tables import Inputs
 
 # The run the stored tables describe: the morning list of 2026-11-24,
@@ -74,12 +74,6 @@ class ReportRun:
         """The settings, resolved now so that a missing configuration fails before any write."""
         return self.cycle
 
-    def cycle_or_none(self) -> Cycle | None:
-        try:
-            return self.cycle
-        except UnconfiguredElectionError:
-            return None
-
     @cached_property
     def live(self) -> DataFrame:
         return B.live_ballots(self.inputs.ballots, self.election)

@@ -2,7 +2,7 @@
 
 Types are declared rather than inferred so that every job sees the same
 columns whatever the file format or writer. Column names are the source
-systems' own; they are the data contract with the published reports.
+systems' own, and the published reports keep them.
 """
 
 from __future__ import annotations

@@ -9,8 +9,6 @@ A missing table or column raises instead of silently reading NULLs.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,12 +105,3 @@ def input_row_counts(inputs: Inputs, names: tuple[str, ...] | None = None) -> Da
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def local_path(path: str) -> str | None:
-    """The plain file-system path of a location, or None for remote storage."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
