@@ -9,8 +9,10 @@ not only appended to, when a kept ballot moves between cells, days or
 between returned and outstanding.
 
 The state is keyed and partitioned by voter id and checkpointed by Spark,
-so a restart resumes from the last committed batch. Python runs once per
-voter and batch on that voter's few rows.
+so a restart resumes from the last committed batch. Before the shuffle to
+the state store each input batch is cut to one row per voter, so a voter
+with very many rows (the NULL-id group) cannot swamp one state task; Python
+then runs once per voter and micro-batch on that voter's few rows.
 """
 
 from __future__ import annotations
@@ -78,6 +80,21 @@ def _to_state(row: pd.Series) -> tuple:
     return tuple(out)
 
 
+def _best_per_voter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Keep, within each Arrow batch, only the best row of every voter id.
+
+    Runs before the shuffle to the state store, so a voter with very many
+    rows in one micro-batch (the NULL-id group above all) reaches its state
+    task as at most one row per input batch.
+    """
+    cols, ascending = zip(*_ORDER)
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        ordered = pdf.sort_values(list(cols), ascending=list(ascending), na_position="last", kind="mergesort")
+        yield ordered.groupby("IDENTIFICATION_NUMBER", dropna=False, sort=False).head(1)[NAMES]
+
+
 def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     new = pd.concat(list(batches), ignore_index=True)[NAMES]
     old = None
@@ -106,7 +123,7 @@ def kept_ballot_changes(live: DataFrame) -> DataFrame:
     need no copy of this package installed.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    ranked = B.with_status_rank(live).select(*NAMES)
+    ranked = B.with_status_rank(live).select(*NAMES).mapInPandas(_best_per_voter, STATE_SCHEMA)
     return ranked.groupBy("IDENTIFICATION_NUMBER").applyInPandasWithState(
         _update, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
