@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ballotscope.functions import rules as R
 from ballotscope.operators import ballots as B
+from ballotscope.operators import joins as J
 from ballotscope.operators.cycles import REGISTERED_KEY, REGISTERED_LABEL, Cycle
 
 COHORTS = ("NOW", "BASE", "EXTRA", "SAME", "REG")
@@ -77,7 +78,7 @@ def voter_races(voters: DataFrame) -> DataFrame:
 def attach_race(members: DataFrame, voters: DataFrame) -> DataFrame:
     """Each cohort member with the race group of every matching voter row, 'X' when none."""
     races = voter_races(voters)
-    joined = members.join(races, members["IDENTIFICATION_NUMBER"] == races["StateFileID"], "left")
+    joined = J.left_join_spread_hot_keys(members, "IDENTIFICATION_NUMBER", races, "StateFileID")
     return joined.drop("StateFileID").withColumn("Race", F.coalesce(F.col("Race"), F.lit(R.UNMATCHED_RACE)))
 
 

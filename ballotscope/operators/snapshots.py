@@ -23,6 +23,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ballotscope.operators import joins as J
 from ballotscope.operators import voters as V
 
 # The morning load is complete at this hour; a run on day D sees the rows
@@ -102,7 +103,7 @@ def backfill_daily_summaries(
     """
     versions = kept_versions(live_ranked, first_day, last_day)
     v = voters.select("StateFileID", *V.VOTER_COLUMNS)
-    joined = versions.join(v, versions["IDENTIFICATION_NUMBER"] == v["StateFileID"], "left")
+    joined = J.left_join_spread_hot_keys(versions, "IDENTIFICATION_NUMBER", v, "StateFileID")
     cells = V.geography(V.classify(joined), localities)
 
     returned, lean = F.col("Returned"), F.col("Lean")

@@ -6,7 +6,8 @@ counts twice). :func:`check_input_keys` reports such repeats.
 
 The voter join is an equi-join on the voter id, planned by Spark (a
 sort-merge join on large inputs reuses the id partitioning of the
-one-ballot-per-voter window). The crosswalk is a fixed dimension of about
+one-ballot-per-voter window); a voter id with very many voter-file rows is
+spread over several tasks (:mod:`ballotscope.operators.joins`). The crosswalk is a fixed dimension of about
 150 rows; Spark broadcasts it through its size-checked automatic broadcast
 (``spark.sql.autoBroadcastJoinThreshold``) and falls back to a shuffle join
 if it ever grows past the threshold.
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotscope.functions import rules as R
+from ballotscope.operators import joins as J
 
 VOTER_COLUMNS = (
     "VoterFileVANID",
@@ -49,7 +51,7 @@ def matched_rows(best: DataFrame, voters: DataFrame) -> DataFrame:
     NULL attributes.
     """
     v = voters.select("StateFileID", *VOTER_COLUMNS)
-    joined = best.join(v, best["IDENTIFICATION_NUMBER"] == v["StateFileID"], "left")
+    joined = J.left_join_spread_hot_keys(best, "IDENTIFICATION_NUMBER", v, "StateFileID")
     return joined.select(*[c for c in MATCH_COLUMNS], "StateFileID")
 
 
@@ -143,9 +145,8 @@ def registered_by_county_lean(voters: DataFrame) -> DataFrame:
 
 def unmatched_ballots(best: DataFrame, voters: DataFrame, localities: DataFrame) -> DataFrame:
     """Kept ballots with no voter-file row, per crosswalk county of the ballot's locality."""
-    unmatched = best.join(
-        voters.select("StateFileID"), best["IDENTIFICATION_NUMBER"] == F.col("StateFileID"), "left_anti"
-    )
+    ids = voters.select("StateFileID").distinct()
+    unmatched = best.join(ids, best["IDENTIFICATION_NUMBER"] == ids["StateFileID"], "left_anti")
     return (
         with_crosswalk(unmatched, localities)
         .groupBy(F.col("_crosswalk_county").alias("CountyName"))
