@@ -7,17 +7,23 @@ join reuses the left side's existing partitioning, as it does after the
 one-ballot-per-voter window. A voter id listed very many times in the voter
 file would then bring all of its rows, and all of its output, to one task.
 
-:func:`left_join_spread_hot_keys` first counts the right rows per key (a
-partial aggregate, so each map task sends one row per key) and collects the
-keys holding more than ``hot_rows`` rows. There are at most
-``right rows / hot_rows`` such keys, so the collected list and its broadcast
-are bounded. With no hot key the result is the plain left join and its plan.
-Otherwise the hot keys are joined apart: each of their right rows gets a
-salt in ``[0, ceil(n / hot_rows))``, each matching left row is repeated once
-per salt, and the pair joins on key and salt, so every (left, right) pair is
-produced exactly once and no task gets more than about ``hot_rows`` right
-rows of one key. A hot key always has right rows, so an inner join is exact
-for it; the other keys keep the left join, NULL left keys included.
+:func:`left_join_spread_hot_keys` first finds the keys holding more than
+``hot_rows`` right rows. It counts keys in a seeded Bernoulli sample of the
+key column, sized so that a key at the bound is expected about
+:data:`SAMPLED_ROWS_AT_BOUND` times, so only the sample moves through the
+shuffle, not every right key; keys seen at least half that often count as
+hot, and a key at the bound is missed with probability below one in
+100,000. There are at most ``2 * right rows / hot_rows`` such keys, so the
+collected list and its broadcast are bounded. When the bound is small
+enough for the sample to be the whole table, the counts are exact. With no
+hot key the result is the plain left join and its plan. Otherwise the hot
+keys are joined apart: each of their right rows gets a salt in
+``[0, ceil(n / hot_rows))`` (``n`` estimated from the sample), each matching
+left row is repeated once per salt, and the pair joins on key and salt, so
+every (left, right) pair is produced exactly once and no task gets much
+more than ``hot_rows`` right rows of one key. A key found in the sample
+always has right rows, so an inner join is exact for it whatever the
+estimate; the other keys keep the left join, NULL left keys included.
 """
 
 from __future__ import annotations
@@ -28,18 +34,21 @@ from pyspark.sql import types as T
 
 # Right-side rows of one key above which the key is split over several tasks.
 HOT_KEY_ROWS = 500_000
+# Expected sampled rows of a key at that bound when hot keys are found by sampling.
+SAMPLED_ROWS_AT_BOUND = 100
 
 
-def hot_keys(right: DataFrame, right_key: str, hot_rows: int) -> list[tuple[object, int]]:
-    """Keys of ``right`` with more than ``hot_rows`` rows, with their row counts."""
-    rows = (
-        right.where(F.col(right_key).isNotNull())
-        .groupBy(F.col(right_key).alias("_hot_key"))
-        .agg(F.count(F.lit(1)).alias("_hot_rows"))
-        .where(F.col("_hot_rows") > F.lit(hot_rows))
-        .collect()
-    )
-    return [(r["_hot_key"], r["_hot_rows"]) for r in rows]
+def hot_keys(right: DataFrame, right_key: str, hot_rows: int, seed: int = 17) -> list[tuple[object, int]]:
+    """Keys of ``right`` with more than ``hot_rows`` rows, with their (estimated) row counts."""
+    fraction = min(1.0, SAMPLED_ROWS_AT_BOUND / hot_rows)
+    keys = right.select(F.col(right_key).alias("_hot_key")).where(F.col("_hot_key").isNotNull())
+    if fraction < 1.0:
+        keys = keys.sample(fraction=fraction, seed=seed)
+        floor = SAMPLED_ROWS_AT_BOUND // 2
+    else:
+        floor = hot_rows + 1
+    rows = keys.groupBy("_hot_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= F.lit(floor)).collect()
+    return [(r["_hot_key"], max(1, round(r["_n"] / fraction))) for r in rows]
 
 
 def left_join_spread_hot_keys(

@@ -58,3 +58,15 @@ def test_backfill_agrees_when_every_repeated_voter_id_is_hot(spark, data_root, m
     want = normalise(jobs.backfill_daily_summaries(spark, folder).collect())
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
     assert normalise(jobs.backfill_daily_summaries(spark, folder).collect()) == want
+
+
+def test_sampled_detection_finds_a_key_at_a_third_of_the_rows(spark):
+    # Made-up voter ids: one id holds a third of 60,000 rows, the rest are unique.
+    right = spark.range(60_000).selectExpr("IF(id % 3 = 0, -1, id) AS StateFileID")
+    found = joins.hot_keys(right, "StateFileID", hot_rows=4_000)
+    assert [k for k, _ in found] == [-1]
+    assert abs(found[0][1] - 20_000) < 6_000
+    left = spark.createDataFrame([(-1,), (5,), (6,)], "IDENTIFICATION_NUMBER long")
+    got = joins.left_join_spread_hot_keys(left, "IDENTIFICATION_NUMBER", right, "StateFileID", hot_rows=4_000)
+    assert got.count() == 20_000 + 1 + 1
+    assert got.where("IDENTIFICATION_NUMBER = 6 AND StateFileID IS NULL").count() == 1
