@@ -158,7 +158,8 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH, reach: int = REACH) ->
     docs.select("doc", found.alias("found")).select("doc", F.inline("found")).write.parquet(folder)
     places = spark.read.parquet(folder)
     cores = places.groupBy("core").agg(F.count("*").alias("n"), F.min("context").alias("low"), F.max("context").alias("high"))
-    cores = cores.where("n > 1").select("core", (F.col("low") == F.col("high")).alias("alike"))
+    # Stored first, so that the join can split a core with very many places.
+    cores = snapshot(cores.where("n > 1").select("core", (F.col("low") == F.col("high")).alias("alike")))
     members = snapshot(places.join(cores, "core"))
     remove_own_folder(spark, folder)
 
