@@ -259,9 +259,8 @@ def race_report_rows(statewide: DataFrame, districts: DataFrame, cycle: Cycle) -
 
 def _with_areas(counts: DataFrame, by: tuple[str, ...], aggs: list[Column]) -> DataFrame:
     """Aggregates statewide (every district) and per non-NULL district, as one Area column."""
-    state = counts.groupBy(*by).agg(*aggs).withColumn("Area", F.lit(STATEWIDE))
-    per_cd = counts.where(F.col("CD").isNotNull()).groupBy(F.col("CD").alias("Area"), *by).agg(*aggs)
-    return state.unionByName(per_cd)
+    areas = F.array_compact(F.array(F.lit(STATEWIDE), F.col("CD")))
+    return counts.withColumn("Area", F.explode(areas)).groupBy("Area", *by).agg(*aggs)
 
 
 def race_shares(counts: DataFrame) -> DataFrame:

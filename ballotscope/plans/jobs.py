@@ -21,17 +21,22 @@ from ballotscope.operators import snapshots as SN
 from ballotscope.operators import trend as T
 from ballotscope.operators import views as VW
 from ballotscope.operators import voters as V
-from ballotscope.operators.cycles import resolve_cycle as _resolve_cycle
 from ballotscope.plans import incremental as INC
 from ballotscope.plans import publish as P
-from ballotscope.plans.run import AS_OF, RUN_TIME, SOURCE, ReportRun, most_common_county
+from ballotscope.plans.run import SOURCE, ReportRun, most_common_county
 from ballotscope.sources.sinks import read_records, write_records
-from ballotscope.sources.storage import dataset_folder
+from ballotscope.sources.storage import dataset_folder, folder_name
 from ballotscope.sources.tables import Inputs, input_row_counts
 
 
-def _run(spark: SparkSession, data_dir: str, election: str | None = None, as_of: dt.date = AS_OF) -> ReportRun:
-    return ReportRun(spark, data_dir, election=election, as_of=as_of)
+def _run(
+    spark: SparkSession,
+    data_dir: str,
+    election: str | None = None,
+    as_of: dt.date | None = None,
+    run_time: dt.datetime | None = None,
+) -> ReportRun:
+    return ReportRun(spark, data_dir, election=election, as_of=as_of, run_time=run_time)
 
 
 # -- inputs -------------------------------------------------------------------
@@ -69,12 +74,15 @@ def active_election(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_cycle(
-    spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME, source: str = SOURCE
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    run_time: dt.datetime | None = None,
+    source: str = SOURCE,
 ) -> DataFrame:
-    """The metadata row of the active election's cycle; fails when it is not configured."""
-    run = _run(spark, data_dir)
-    run.require_cycle()
-    return _resolve_cycle(run.inputs.cycles, run.election, run_time, source)
+    """Publish the metadata row of the active election's cycle and return it; fails when it is not configured."""
+    run = ReportRun(spark, data_dir, run_time=run_time, source=source)
+    return P.publish_metadata(run, P.Published(_folder(spark, data_dir, folder)))
 
 
 def live_ballots(spark: SparkSession, data_dir: str, election: str | None = None) -> DataFrame:
@@ -230,62 +238,67 @@ def outstanding_chase_precincts(spark: SparkSession, data_dir: str, size: int =
 # -- daily series -------------------------------------------------------------------
 
 
-def daily_returns(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def daily_returns(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     run = _run(spark, data_dir, as_of=as_of)
-    return T.daily_returns(run.matched, run.cycle.cycle_start, as_of).orderBy("ReturnDate")
+    return T.daily_returns(run.matched, run.cycle.cycle_start, run.as_of).orderBy("ReturnDate")
 
 
-def cumulative_returns(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def cumulative_returns(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     run = _run(spark, data_dir, as_of=as_of)
-    return T.cumulative_returns(T.daily_returns(run.matched, run.cycle.cycle_start, as_of))
+    return T.cumulative_returns(T.daily_returns(run.matched, run.cycle.cycle_start, run.as_of))
 
 
-def daily_returns_by_county(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def daily_returns_by_county(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     run = _run(spark, data_dir, as_of=as_of)
-    return T.daily_returns_by_county(run.cells, run.cycle.cycle_start, as_of)
+    return T.daily_returns_by_county(run.cells, run.cycle.cycle_start, run.as_of)
 
 
-def daily_returns_by_district(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def daily_returns_by_district(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     run = _run(spark, data_dir, as_of=as_of)
-    return T.daily_returns_by_district(run.matched, run.cycle.cycle_start, as_of)
+    return T.daily_returns_by_district(run.matched, run.cycle.cycle_start, run.as_of)
 
 
 def pace_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative returns of this cycle and the last at equal days before election day."""
     run = _run(spark, data_dir)
     c = run.cycle
-    prior = run.comparison(c.same_source, "ballots_prior")
+    prior = run.comparison_or_empty(c.same_source, "ballots_prior")
     horizon = (c.election_day - c.cycle_start).days
-    return T.pace_curve(run.now_returned, C.prior_returned(prior), c.election_day, c.same_election_day, horizon)
+    prior_day = c.same_election_day or c.election_day
+    return T.pace_curve(run.now_returned, C.prior_returned(prior), c.election_day, prior_day, horizon)
 
 
 def backfill_daily_summaries(
-    spark: SparkSession, data_dir: str, first_day: dt.date | None = None, last_day: dt.date = AS_OF
+    spark: SparkSession, data_dir: str, first_day: dt.date | None = None, last_day: dt.date | None = None
 ) -> DataFrame:
-    """The statewide summary as each morning's run from the cycle start to ``last_day`` saw it."""
-    run = _run(spark, data_dir)
+    """The statewide summary as each morning's run from the cycle start to ``last_day`` (today) saw it."""
+    run = _run(spark, data_dir, as_of=last_day)
     first = first_day or run.cycle.cycle_start
     live = B.with_status_rank(run.live)
-    return SN.backfill_daily_summaries(live, run.inputs.voters, run.inputs.localities, first, last_day)
+    return SN.backfill_daily_summaries(live, run.inputs.voters, run.inputs.localities, first, run.as_of)
 
 
 # -- cohorts --------------------------------------------------------------------------
 
 
-def same_point_cut(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return _run(spark, data_dir, as_of=as_of).same_cut
+def same_point_cut(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    run = _run(spark, data_dir, as_of=as_of)
+    if run.same_cut is not None:
+        return run.same_cut
+    nothing = run.comparison_or_empty(None, "ballots_prior")
+    return C.same_point_cut(nothing, run.cycle.election_day, run.cycle.election_day, run.as_of)
 
 
 def early_voters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Early votes of the baseline cycle named by the settings."""
     run = _run(spark, data_dir)
-    return C.early_voters(run.comparison(run.cycle.base_source, "history_base"))
+    return C.early_voters(run.comparison_or_empty(run.cycle.base_source, "history_base"))
 
 
 def attach_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline cycle's early voters with their race group."""
     run = _run(spark, data_dir)
-    members = C.early_voters(run.comparison(run.cycle.base_source, "history_base"))
+    members = C.early_voters(run.comparison_or_empty(run.cycle.base_source, "history_base"))
     return C.attach_race(members, run.inputs.voters).select("IDENTIFICATION_NUMBER", "CONG_CODE_VALUE", "Race")
 
 
@@ -302,40 +315,40 @@ def normalize_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return codes.select("RawCode", R.normalize_district("RawCode").alias("District"))
 
 
-def stack_cohorts(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def stack_cohorts(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     return _run(spark, data_dir, as_of=as_of).stacked
 
 
-def cohort_counts(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def cohort_counts(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     return _run(spark, data_dir, as_of=as_of).cohort_counts
 
 
-def cohort_statewide(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def cohort_statewide(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     return C.cohort_statewide(_run(spark, data_dir, as_of=as_of).cohort_counts)
 
 
-def cohort_district_pivot(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def cohort_district_pivot(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     return C.cohort_district_pivot(_run(spark, data_dir, as_of=as_of).cohort_counts)
 
 
-def decode_labels(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def decode_labels(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     run = _run(spark, data_dir, as_of=as_of)
     return C.decode_labels(run.cohort_counts, run.cycle)
 
 
-def race_shares(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def race_shares(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     return C.race_shares(_run(spark, data_dir, as_of=as_of).cohort_counts)
 
 
-def sameday_pace(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def sameday_pace(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     return C.sameday_pace(_run(spark, data_dir, as_of=as_of).cohort_counts)
 
 
-def baseline_comparison(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def baseline_comparison(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     return C.baseline_comparison(_run(spark, data_dir, as_of=as_of).cohort_counts)
 
 
-def turnout_by_district_race(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def turnout_by_district_race(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     return C.turnout_by_district_race(_run(spark, data_dir, as_of=as_of).cohort_counts)
 
 
@@ -347,15 +360,19 @@ def _folder(spark: SparkSession, data_dir: str, folder: str | None) -> str:
 
 
 def refresh_reports(
-    spark: SparkSession, data_dir: str, folder: str | None = None, as_of: dt.date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    as_of: dt.date | None = None,
+    run_time: dt.datetime | None = None,
 ) -> DataFrame:
     """Run the morning batch and list each written report with its number of records."""
-    published = P.refresh(_run(spark, data_dir, as_of=as_of), _folder(spark, data_dir, folder))
+    published = P.refresh(_run(spark, data_dir, as_of=as_of, run_time=run_time), _folder(spark, data_dir, folder))
     return published.record_counts(spark)
 
 
 def geographic_reports(
-    spark: SparkSession, data_dir: str, folder: str | None = None, as_of: dt.date = AS_OF
+    spark: SparkSession, data_dir: str, folder: str | None = None, as_of: dt.date | None = None
 ) -> DataFrame:
     """Publish precincts, counties, cds and summary; return the precinct report."""
     run = _run(spark, data_dir, as_of=as_of)
@@ -364,29 +381,34 @@ def geographic_reports(
 
 
 def daily_trend_report(
-    spark: SparkSession, data_dir: str, folder: str | None = None, as_of: dt.date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    as_of: dt.date | None = None,
+    run_time: dt.datetime | None = None,
 ) -> DataFrame:
     """Publish the daily series and then the metadata; return the daily series."""
-    run = _run(spark, data_dir, as_of=as_of)
+    run = _run(spark, data_dir, as_of=as_of, run_time=run_time)
     return P.publish_trend(run, P.Published(_folder(spark, data_dir, folder))).orderBy("ReturnDate")
 
 
 def race_report(
-    spark: SparkSession, data_dir: str, folder: str | None = None, as_of: dt.date = AS_OF
+    spark: SparkSession, data_dir: str, folder: str | None = None, as_of: dt.date | None = None
 ) -> DataFrame:
     """Publish the race document (when a baseline is configured); return it flattened."""
     run = _run(spark, data_dir, as_of=as_of)
     published = P.Published(_folder(spark, data_dir, folder))
-    doc = P.publish_race(run, published)
+    if not run.cycle.has_baseline:
+        return spark.createDataFrame([], "CycleKey string, Area string, RaceName string, Voters bigint")
+    frames = P.race_frames(run)
+    P.publish_race(run, published, frames=frames)
     if published.race_error:
         raise RuntimeError(published.race_error)
-    statewide, districts = P.race_frames(run)
-    rows = C.race_report_rows(statewide, districts, run.cycle)
-    return rows if doc is not None else rows.limit(0)
+    return C.race_report_rows(*frames, run.cycle)
 
 
 def cohort_document(
-    spark: SparkSession, data_dir: str, folder: str | None = None, as_of: dt.date = AS_OF
+    spark: SparkSession, data_dir: str, folder: str | None = None, as_of: dt.date | None = None
 ) -> DataFrame:
     """Publish the race document and return it as one row."""
     run = _run(spark, data_dir, as_of=as_of)
@@ -409,5 +431,7 @@ def write_report_records(spark: SparkSession, data_dir: str, folder: str | None
 def incremental_best_ballot(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Bring the stored best-ballot table up to date, one morning load at a time, and return it."""
     run = _run(spark, data_dir)
-    table = INC.BestBallotTable(spark, folder or dataset_folder(spark, data_dir, "best_ballot_table"))
+    # Each election has a table of its own, so a change of the active one starts afresh.
+    root = folder or dataset_folder(spark, data_dir, "best_ballot_table")
+    table = INC.BestBallotTable(spark, f"{root}/{folder_name(run.election)}")
     return INC.catch_up(table, run.live)

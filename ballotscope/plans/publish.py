@@ -4,15 +4,15 @@ Order of work:
 
 1. Resolve the election and its settings; fail before writing anything
    when there is no election or it is not configured.
-2. Checkpoint the kept ballots joined to the voter file (one reading of the
-   ballot list and the voter file for every report), then checkpoint the
-   precinct cells computed from them (once for all four geographic
-   reports).
+2. Store the kept ballots joined to the voter file for the length of the run
+   (one reading of the ballot list and the voter file for every report),
+   then checkpoint the precinct cells computed from them (once for all four
+   geographic reports).
 3. Write precincts, counties, cds and summary, then daily and metadata,
    each replacing the previous run's folder whole, NULL fields kept.
 4. Last, and only when the cycle has a baseline: build the race document
-   completely, then replace the previous one. A failure while building it
-   leaves the previous race report and every other report in place, and is
+   completely, then replace the previous one. A failure while building or
+   writing it leaves the previous race report and every other report in place, and is
    returned to the caller.
 """
 
@@ -31,7 +31,7 @@ from ballotscope.operators import voters as V
 from ballotscope.operators.cycles import resolve_cycle
 from ballotscope.plans.run import ReportRun
 from ballotscope.sources.sinks import write_records
-from ballotscope.sources.storage import snapshot
+from ballotscope.sources.storage import snapshot, stored_for_run
 
 log = logging.getLogger(__name__)
 
@@ -65,10 +65,7 @@ class Published:
 
 def _write(published: Published, report: str, df: DataFrame, keep_nulls: bool = True) -> None:
     path = published.path(report)
-    if keep_nulls:
-        write_records(df, path)
-    else:
-        df.write.mode("overwrite").json(path)
+    write_records(df, path, keep_nulls)
     published.paths[report] = path
 
 
@@ -85,11 +82,6 @@ def geographic_frames(precincts: DataFrame, run: ReportRun) -> dict[str, DataFra
     }
 
 
-def matched_snapshot(run: ReportRun) -> DataFrame:
-    """The classified kept ballots, checkpointed so every report reads them once."""
-    return snapshot(run.matched)
-
-
 def precinct_snapshot(run: ReportRun, matched: DataFrame) -> DataFrame:
     """The precinct cells, checkpointed so the four geographic reports share them."""
     return snapshot(G.precinct_summary(V.geography(matched, run.inputs.localities)))
@@ -97,7 +89,7 @@ def precinct_snapshot(run: ReportRun, matched: DataFrame) -> DataFrame:
 
 def publish_geographic(run: ReportRun, published: Published, matched: DataFrame | None = None) -> DataFrame:
     run.require_cycle()
-    matched = matched if matched is not None else matched_snapshot(run)
+    matched = matched if matched is not None else run.matched
     precincts = precinct_snapshot(run, matched)
     for name, df in geographic_frames(precincts, run).items():
         _write(published, name, df)
@@ -108,13 +100,21 @@ def daily_frame(run: ReportRun, matched: DataFrame) -> DataFrame:
     return T.cumulative_returns(T.daily_returns(matched, run.cycle.cycle_start, run.as_of))
 
 
+def publish_metadata(run: ReportRun, published: Published) -> DataFrame:
+    """Write the metadata row and return it."""
+    run.require_cycle()
+    metadata = resolve_cycle(run.inputs.cycles, run.election, run.run_time, run.source)
+    _write(published, "metadata", metadata)
+    return metadata
+
+
 def publish_trend(run: ReportRun, published: Published, matched: DataFrame | None = None) -> DataFrame:
     """Write the daily series, then the metadata row."""
     run.require_cycle()
     matched = matched if matched is not None else run.matched
     daily = snapshot(daily_frame(run, matched))
     _write(published, "daily", daily)
-    _write(published, "metadata", resolve_cycle(run.inputs.cycles, run.election, run.run_time, run.source))
+    publish_metadata(run, published)
     return daily
 
 
@@ -137,23 +137,25 @@ def race_frames(run: ReportRun, matched: DataFrame | None = None) -> tuple[DataF
     return C.cohort_statewide(counts), C.cohort_district_pivot(counts)
 
 
-def race_document(run: ReportRun, matched: DataFrame | None = None) -> DataFrame:
+def race_document(run: ReportRun, matched: DataFrame | None = None, frames: tuple | None = None) -> DataFrame:
     """The race document, fully computed (checkpointed) before anything is replaced."""
-    statewide, districts = race_frames(run, matched)
+    statewide, districts = frames or race_frames(run, matched)
     return snapshot(C.cohort_document(statewide, districts, run.cycle, run.as_of))
 
 
-def publish_race(run: ReportRun, published: Published, matched: DataFrame | None = None) -> DataFrame | None:
+def publish_race(
+    run: ReportRun, published: Published, matched: DataFrame | None = None, frames: tuple | None = None
+) -> DataFrame | None:
     """Write the race document when the cycle has a baseline; a failure keeps the previous one."""
     if not run.cycle.has_baseline:
         return None
     try:
-        doc = race_document(run, matched)
+        doc = race_document(run, matched, frames)
+        _write(published, RACE_REPORT, doc, keep_nulls=False)
     except Exception as exc:
         published.race_error = f"{type(exc).__name__}: {exc}"
         log.warning("race report not rebuilt, previous one kept: %s", published.race_error)
         return None
-    _write(published, RACE_REPORT, doc, keep_nulls=False)
     return doc
 
 
@@ -161,8 +163,8 @@ def refresh(run: ReportRun, folder: str) -> Published:
     """Detect, build and publish every report of the run into ``folder``."""
     run.require_cycle()
     published = Published(folder)
-    matched = matched_snapshot(run)
-    publish_geographic(run, published, matched)
-    publish_trend(run, published, matched)
-    publish_race(run, published, matched)
+    with stored_for_run(run.matched) as matched:
+        publish_geographic(run, published, matched)
+        publish_trend(run, published, matched)
+        publish_race(run, published, matched)
     return published

@@ -18,33 +18,34 @@ from ballotscope.operators import ballots as B
 from ballotscope.operators import cohorts as C
 from ballotscope.operators import voters as V
 from ballotscope.operators.cycles import Cycle, cycle_from_row
+from ballotscope.sources import schemas
 from ballotscope.sources.tables import Inputs
 
-# The run the stored tables describe: the morning list of 2026-11-24,
-# published at 07:01. Every job takes other values as arguments.
-AS_OF = dt.date(2026, 11, 24)
-RUN_TIME = dt.datetime(2026, 11, 24, 7, 1)
 SOURCE = "state absentee ballot list"
 
 
 class ReportRun:
-    """Inputs and shared plans of one run of the reports."""
+    """Inputs and shared plans of one run of the reports.
+
+    The run day (``as_of``) and run time come from the clock unless given.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         data_dir: str | None,
         election: str | None = None,
-        as_of: dt.date = AS_OF,
-        run_time: dt.datetime = RUN_TIME,
+        as_of: dt.date | None = None,
+        run_time: dt.datetime | None = None,
         source: str = SOURCE,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.inputs = Inputs(spark, data_dir)
         self._election = election
-        self.as_of = as_of
-        self.run_time = run_time
+        now = dt.datetime.now()
+        self.run_time = run_time or (dt.datetime.combine(as_of, now.time()) if as_of else now)
+        self.as_of = as_of or self.run_time.date()
         self.source = source
 
     @cached_property
@@ -96,6 +97,11 @@ class ReportRun:
     def now_returned(self) -> DataFrame:
         return B.returned_ballots(self.best)
 
+    def comparison_or_empty(self, source: str | None, shape: str) -> DataFrame:
+        """The comparison table, or an empty one of its shape when the cycle has no such comparison."""
+        found = self.comparison(source, shape)
+        return self.spark.createDataFrame([], schemas.COMPARISON_SCHEMAS[shape]) if found is None else found
+
     def comparison(self, source: str | None, shape: str) -> DataFrame | None:
         return None if source is None else self.inputs.comparison(source, shape)
 

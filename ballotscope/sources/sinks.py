@@ -1,24 +1,37 @@
 """Publishing reports as JSON records.
 
 A report is a folder of JSON-lines part files. Each write replaces the
-previous run's folder whole (never appends) and keeps NULL fields as
-``null`` so every record carries every column.
+previous run's folder whole (never appends), and only once all its records
+are computed and written beside it. NULL fields are kept as ``null``, so
+every record carries every column.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ballotscope.sources.storage import remove_own_folder
+
+
+def write_records(df: DataFrame, path: str, keep_nulls: bool = True) -> None:
+    """Write ``df`` as JSON records to ``path``, replacing what was there.
 
-def write_records(df: DataFrame, path: str) -> None:
-    """Write ``df`` as JSON records to ``path``, replacing what was there."""
-    (
-        df.write.mode("overwrite")
-        .option("ignoreNullFields", "false")
-        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss")
-        .json(path)
-    )
+    A failure while the report is built leaves the previous one in place.
+    """
+    spark = df.sparkSession
+    staged = f"{path.rstrip('/')}.next-{uuid.uuid4()}"
+    try:
+        (
+            df.write.option("ignoreNullFields", str(not keep_nulls).lower())
+            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss")
+            .json(staged)
+        )
+        spark.read.text(staged).write.mode("overwrite").option("compression", "none").format("text").save(path)
+    finally:
+        remove_own_folder(spark, staged)
 
 
 def read_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

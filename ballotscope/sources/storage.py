@@ -5,12 +5,15 @@ Everything lives on the storage the cluster shares: the folder named by
 folder under the session's warehouse directory. Lineage is cut with
 reliable checkpoints in the folder the cluster names in
 ``spark.checkpoint.dir``; only when none is configured does a job set one,
-inside its report folder.
+beside its report folder.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,12 +37,18 @@ def dataset_folder(spark: SparkSession, data_dir: str | None, *parts: str) -> st
     return "/".join([report_root(spark), f"{tag}-{digest}", *parts])
 
 
+def folder_name(text: str) -> str:
+    """A name from the data as a folder name of its own, readable and safe in any store."""
+    plain = "".join(c if c.isascii() and c.isalnum() else "-" for c in text)
+    return f"{plain[:40]}-{hashlib.sha1(text.encode()).hexdigest()[:8]}"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set under the report root only when unset."""
+    """The session's checkpoint folder; when unset, one beside the reports, never among them."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not current:
-        current = f"{report_root(spark)}/_checkpoints"
+        current = f"{report_root(spark)}-checkpoints"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(current)
     return current
@@ -55,6 +64,21 @@ def snapshot(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def stored_for_run(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` written once beside the checkpoints and deleted when the block ends.
+
+    For rows about single people, which must not outlive the run.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/run-{uuid.uuid4()}"
+    try:
+        df.write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        remove_own_folder(spark, path)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run wrote itself (never one named by an argument or the data)."""
     hadoop_path, fs = _fs(spark, path)

@@ -23,13 +23,19 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ballotscope.operators import ballots as B
 from ballotscope.sources import schemas
 
-KEPT_FIELDS = [*schemas.BALLOTS.fields, T.StructField("StatusRank", T.IntegerType(), True)]
+VOTER_ID = "IDENTIFICATION_NUMBER"
+# Voter ids pass through Python as text: pandas would round large ones beside a NULL.
+KEPT_FIELDS = [
+    *[T.StructField(VOTER_ID, T.StringType()) if f.name == VOTER_ID else f for f in schemas.BALLOTS.fields],
+    T.StructField("StatusRank", T.IntegerType(), True),
+]
 STATE_SCHEMA = T.StructType(KEPT_FIELDS)
 CHANGE_SCHEMA = T.StructType([*KEPT_FIELDS, T.StructField("Sign", T.IntegerType(), False)])
 NAMES = [f.name for f in KEPT_FIELDS]
@@ -123,7 +129,8 @@ def kept_ballot_changes(live: DataFrame) -> DataFrame:
     need no copy of this package installed.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    ranked = B.with_status_rank(live).select(*NAMES).mapInPandas(_best_per_voter, STATE_SCHEMA)
-    return ranked.groupBy("IDENTIFICATION_NUMBER").applyInPandasWithState(
+    ranked = B.with_status_rank(live).withColumn(VOTER_ID, F.col(VOTER_ID).cast("string"))
+    changes = ranked.select(*NAMES).mapInPandas(_best_per_voter, STATE_SCHEMA).groupBy(VOTER_ID).applyInPandasWithState(
         _update, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+    return changes.withColumn(VOTER_ID, F.col(VOTER_ID).cast("long"))

@@ -23,6 +23,7 @@ from ballotscope.operators import geography as G
 from ballotscope.operators import trend as TR
 from ballotscope.operators import voters as V
 from ballotscope.sources import schemas
+from ballotscope.sources.sinks import write_records
 from ballotscope.sources.storage import committed_subfolders, remove_own_folder
 from ballotscope.streaming.kept_ballots import kept_ballot_changes
 
@@ -54,7 +55,9 @@ class VersionedTable:
 
 
 def _joined(changes: DataFrame, voters: DataFrame) -> DataFrame:
-    v = voters.select("StateFileID", *V.VOTER_COLUMNS)
+    # Only the batch's own voters are joined, not the whole file.
+    ids = changes.select(F.col("IDENTIFICATION_NUMBER").alias("StateFileID")).distinct()
+    v = voters.select("StateFileID", *V.VOTER_COLUMNS).join(ids, "StateFileID", "left_semi")
     return V.classify(changes.join(v, changes["IDENTIFICATION_NUMBER"] == v["StateFileID"], "left"))
 
 
@@ -138,13 +141,18 @@ def ballot_stream(spark: SparkSession, source: str, files_per_batch: int) -> Dat
     )
 
 
-def run_until_caught_up(changes: DataFrame, table: VersionedTable, fold, checkpoint: str) -> None:
-    """Apply every available batch of changes to ``table`` and stop."""
+def run_until_caught_up(changes: DataFrame, table: VersionedTable, fold, report, path: str, checkpoint: str) -> None:
+    """Apply every available batch of changes to ``table`` and stop.
+
+    After each batch the whole ``report`` of the table stands at ``path``.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.committed():
-            return
-        table.write(batch_id, fold(table.latest(), batch))
+        if batch_id not in table.committed():
+            batch.persist()
+            table.write(batch_id, fold(table.latest(), batch))
+            batch.unpersist()
+        write_records(report(table.latest(), batch.sparkSession), path)
 
     query = (
         changes.writeStream.outputMode("append")
@@ -166,14 +174,14 @@ def stream_daily_returns(
     folder: str,
     files_per_batch: int = 8,
 ) -> DataFrame:
-    """Keep ``<folder>/daily`` equal to the daily report of the ballot files seen so far, and return it."""
+    """Keep ``<folder>/report`` equal to the daily report of the ballot files seen so far, and return it."""
     changes = kept_ballot_changes(B.live_ballots(ballot_stream(spark, source, files_per_batch), election))
     table = VersionedTable(spark, f"{folder}/daily")
 
     def fold(current: DataFrame | None, batch: DataFrame) -> DataFrame:
         return merge_daily(current, daily_changes(batch, voters, cycle_start, as_of))
 
-    run_until_caught_up(changes, table, fold, f"{folder}/_checkpoint")
+    run_until_caught_up(changes, table, fold, daily_result, f"{folder}/report", f"{folder}/_checkpoint")
     return daily_result(table.latest(), spark)
 
 
@@ -186,12 +194,12 @@ def stream_precinct_summary(
     folder: str,
     files_per_batch: int = 8,
 ) -> DataFrame:
-    """Keep ``<folder>/cells`` equal to the precinct report of the ballot files seen so far, and return it."""
+    """Keep ``<folder>/report`` equal to the precinct report of the ballot files seen so far, and return it."""
     changes = kept_ballot_changes(B.live_ballots(ballot_stream(spark, source, files_per_batch), election))
     table = VersionedTable(spark, f"{folder}/cells")
 
     def fold(current: DataFrame | None, batch: DataFrame) -> DataFrame:
         return merge_cells(current, cell_changes(batch, voters, localities))
 
-    run_until_caught_up(changes, table, fold, f"{folder}/_checkpoint")
+    run_until_caught_up(changes, table, fold, precinct_result, f"{folder}/report", f"{folder}/_checkpoint")
     return precinct_result(table.latest(), spark)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import inspect
 import os
 
 import pytest
@@ -11,6 +13,8 @@ from ballotscope.plans.equivalent_sql import STATEMENTS
 from compare import assert_same_rows, duck, spark_rows, sql_rows
 
 FOLDERS = ("sf0.001", "odd")
+# The run that the statements are written for.
+RUN_TIME = dt.datetime(2026, 11, 24, 7, 1)
 APPROXIMATE = {"approx_returned_voters_by_county"}
 
 
@@ -32,11 +36,9 @@ def con(folder):
 @pytest.mark.parametrize("name", sorted(set(STATEMENTS) - APPROXIMATE))
 def test_job_matches_sql(spark, folder, con, name, tmp_path):
     job = getattr(jobs, name)
-    if name in {"refresh_reports", "geographic_reports", "daily_trend_report", "write_report_records", "race_report"}:
-        got = spark_rows(job(spark, folder, folder=str(tmp_path)))
-    else:
-        got = spark_rows(job(spark, folder))
-    assert_same_rows(got, sql_rows(con, STATEMENTS[name]))
+    known = {"folder": str(tmp_path), "run_time": RUN_TIME, "as_of": RUN_TIME.date(), "last_day": RUN_TIME.date()}
+    given = {k: v for k, v in known.items() if k in inspect.signature(job).parameters}
+    assert_same_rows(spark_rows(job(spark, folder, **given)), sql_rows(con, STATEMENTS[name]))
 
 
 def test_distinct_estimate_within_two_percent(spark, folder, con):

@@ -7,7 +7,7 @@ import datetime as dt
 from ballotscope.operators import ballots as B
 from ballotscope.plans import incremental as INC
 from compare import assert_same_rows, spark_rows
-from fixture_tables import BALLOTS, write_tables
+from fixture_tables import BALLOTS, TABLES, write_tables
 
 
 def _live(spark, rows):
@@ -61,3 +61,17 @@ def test_job_on_fixture_tables(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path / "in"))
     out = jobs.incremental_best_ballot(spark, folder, folder=str(tmp_path / "table"))
     assert_same_rows(spark_rows(out), spark_rows(jobs.best_ballot(spark, folder)))
+
+
+def test_another_active_election_gets_its_own_table(spark, tmp_path):
+    from ballotscope.plans import jobs
+
+    folder = write_tables(spark, str(tmp_path / "in"))
+    table = str(tmp_path / "table")
+    jobs.incremental_best_ballot(spark, folder, folder=table).collect()
+    # Made up for the test: one later receipt in another configured election.
+    later = (BALLOTS[0][0], "Primary", *BALLOTS[0][2:3], dt.datetime(2027, 3, 1, 9), *BALLOTS[0][4:])
+    other = write_tables(spark, str(tmp_path / "other"), dict(TABLES) | {"ballots": [*BALLOTS, later]})
+    got = jobs.incremental_best_ballot(spark, other, folder=table)
+    assert_same_rows(spark_rows(got), spark_rows(jobs.best_ballot(spark, other)))
+    assert {r["ELECTION_NAME"] for r in got.collect()} == {"Primary"}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import json
 import os
@@ -13,10 +14,15 @@ from ballotscope.operators.cycles import UnconfiguredElectionError
 from ballotscope.plans import jobs
 from ballotscope.plans import publish as P
 from ballotscope.plans.run import ReportRun
+from ballotscope.sources import schemas
+from ballotscope.sources.storage import checkpoint_dir
 from ballotscope.sources.tables import MissingInputError
 from fixture_tables import AS_OF, TABLES, write_tables
 
 
+RUN_TIME = dt.datetime(2026, 10, 1, 6, 30)
+
+
 def _records(path):
     out = []
     for f in sorted(glob.glob(os.path.join(path, "part-*"))):
@@ -32,7 +38,7 @@ def edge_dir(spark, tmp_path):
 
 def test_refresh_writes_every_report(spark, edge_dir, tmp_path):
     out = str(tmp_path / "out")
-    got = dict(tuple(r) for r in jobs.refresh_reports(spark, edge_dir, folder=out, as_of=AS_OF).collect())
+    got = dict(tuple(r) for r in jobs.refresh_reports(spark, edge_dir, folder=out, as_of=AS_OF, run_time=RUN_TIME).collect())
     assert got == {"precincts": 5, "counties": 2, "cds": 1, "summary": 1, "daily": 2, "metadata": 1, "race": 1}
     precincts = _records(f"{out}/precincts")
     assert all(len(r) == 18 for r in precincts)
@@ -46,7 +52,7 @@ def test_refresh_writes_every_report(spark, edge_dir, tmp_path):
     assert race["cycles"]["G24"]["districts"] == {}
     assert "through" not in race["cycles"]["G26"] and race["cycles"]["G25"]["through"] == "2025-10-01" and race["cycles"]["G25"]["days_out"] == 34
     meta = _records(f"{out}/metadata")[0]
-    assert meta["last_updated"] == "2026-11-24 07:01" and meta["election_day"] == "2026-11-03"
+    assert meta["last_updated"] == "2026-10-01 06:30" and meta["election_day"] == "2026-11-03"
 
 
 def test_rerun_replaces_reports_whole(spark, edge_dir, tmp_path):
@@ -55,7 +61,47 @@ def test_rerun_replaces_reports_whole(spark, edge_dir, tmp_path):
     first = sorted(os.listdir(f"{out}/precincts"))
     jobs.refresh_reports(spark, edge_dir, folder=out, as_of=AS_OF).collect()
     assert len(_records(f"{out}/precincts")) == 5
-    assert sorted(os.listdir(f"{out}/precincts")) != first or len(first) > 0
+    assert not set(os.listdir(f"{out}/precincts")) & {f for f in first if f.startswith("part-")}
+
+
+def test_run_day_and_time_are_the_callers(spark, edge_dir, tmp_path):
+    day = dt.date(2026, 9, 22)
+    series = [r["ReturnDate"] for r in jobs.cumulative_returns(spark, edge_dir, as_of=AS_OF).collect()]
+    assert [r["ReturnDate"] for r in jobs.cumulative_returns(spark, edge_dir, as_of=day).collect()] == [d for d in series if d < day]
+    row = jobs.resolve_cycle(spark, edge_dir, folder=str(tmp_path), run_time=RUN_TIME).first()
+    assert row["last_updated"] == "2026-10-01 06:30"
+    assert _records(f"{tmp_path}/metadata") == [row.asDict()]
+    jobs.resolve_cycle(spark, edge_dir, folder=str(tmp_path))
+    assert _records(f"{tmp_path}/metadata")[0]["last_updated"] >= f"{dt.date.today()}"
+
+
+def test_failed_race_write_keeps_previous_report(spark, edge_dir, tmp_path, monkeypatch):
+    out = str(tmp_path / "out")
+    P.refresh(ReportRun(spark, edge_dir, as_of=AS_OF), out)
+    before = _records(f"{out}/race")
+
+    def unwritable(run, matched=None, frames=None):
+        return spark.range(1).selectExpr("raise_error('storage is full') as current")
+
+    monkeypatch.setattr(P, "race_document", unwritable)
+    published = P.refresh(ReportRun(spark, edge_dir, as_of=AS_OF), out)
+    assert "storage is full" in published.race_error and _records(f"{out}/race") == before
+
+
+def test_refresh_leaves_no_voter_rows(spark, edge_dir, tmp_path):
+    P.refresh(ReportRun(spark, edge_dir, as_of=AS_OF), str(tmp_path / "out"))
+    root = checkpoint_dir(spark).removeprefix("file:")
+    assert not glob.glob(f"{root}/run-*")
+
+
+def test_cycle_without_comparisons_gives_empty_results(spark, tmp_path):
+    c = dict(zip(schemas.CYCLES.names, TABLES["cycles"][0], strict=True))
+    c |= {k: None for k in c if k.startswith(("base_", "extra_", "same_"))}
+    folder = write_tables(spark, str(tmp_path / "in"), dict(TABLES) | {"cycles": [tuple(c.values())]})
+    for job in (jobs.same_point_cut, jobs.early_voters, jobs.attach_race):
+        assert job(spark, folder).count() == 0
+    assert jobs.race_report(spark, folder, folder=str(tmp_path / "out")).count() == 0
+    assert jobs.pace_curve(spark, folder).count() > 0
 
 
 def test_race_failure_keeps_previous_race_report(spark, edge_dir, tmp_path):

@@ -64,3 +64,17 @@ def test_daily_stream_equals_batch(spark, tmp_path, setup):
         spark, source, voters, "General", dt.date(2026, 9, 18), AS_OF, str(tmp_path / "state"), files_per_batch=1
     )
     assert_same_rows(spark_rows(got), spark_rows(jobs.cumulative_returns(spark, batch_dir, as_of=AS_OF)))
+
+
+def test_large_ids_stay_apart_beside_a_null_id(spark, tmp_path, setup):
+    tables_dir, _, _ = setup
+    ids = [2**53, 2**53 + 1, None]
+    returned = next(r for r in BALLOTS if r[1] == "General" and r[2] == "Marked" and r[3] is not None)
+    rows = [(i, *returned[1:8], MORNINGS[0]) for i in ids]
+    spark.createDataFrame(rows, schemas.BALLOTS).coalesce(1).write.parquet(f"{tmp_path}/landing/morning=0")
+    voters = spark.read.parquet(f"{tables_dir}/voters.parquet")
+    state = str(tmp_path / "state")
+    got = SR.stream_daily_returns(spark, f"{tmp_path}/landing", voters, "General", dt.date(2026, 9, 18), AS_OF, state)
+    assert sum(r["TotalReturned"] for r in got.collect()) == 3
+    stored = spark.read.json(f"{state}/report")
+    assert set(got.columns) <= set(stored.columns) and stored.count() == 1
