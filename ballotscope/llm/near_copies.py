@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotscope.llm.common import WORD, read_table
+from ballotscope.llm.common import WORD, broadcast_if_small, read_table
 from ballotscope.llm.components import connected_components
 from ballotscope.sources.storage import snapshot
 
@@ -98,10 +98,19 @@ def near_copy_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int
 
 
 def without_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents with the smallest id of each group of near copies; rows that repeat an id stay once."""
-    groups = near_copy_groups(docs, words, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+    """The documents with the smallest id of each group of near copies; rows that repeat an id stay once.
+
+    Texts are matched against the ids to leave out, which are few, and so are
+    not shuffled while these fit a broadcast.
+    """
+    groups = snapshot(near_copy_groups(docs, words, max_bits))
+    ids = groups.groupBy(F.col("doc_id").alias("_id")).agg(
+        F.count("*").alias("n"), F.max(~F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("copy")
+    )
+    special = broadcast_if_small(snapshot(ids.where("copy or n > 1")))
+    same = F.col("doc_id").eqNullSafe(F.col("_id"))
+    once = docs.join(special, same, "left_anti")
+    return once.unionByName(docs.join(special.where("not copy"), same, "left_semi").dropDuplicates(["doc_id"]))
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
