@@ -1,59 +1,77 @@
-"""The one-ballot-per-voter table kept current by merging each morning's load.
+"""The one-ballot-per-voter table, kept current by merging new ballot rows part by part.
 
-The table is stored as Parquet versions, one per applied load:
+A part is a morning's load or a batch of a stream. It is compared with the
+stored ballots of its own voters only, and what it changes is written as a
+folder of its own:
 
-    <folder>/versions/load=<date>/   the table after that load
+    <folder>/<part>/   Sign 1: a ballot now kept, Sign -1: the one it replaces
 
-A load is applied by reading the current version, adding the load's live
-rows, keeping each voter's best row and writing the next version. Spark
-commits a version by writing its ``_SUCCESS`` file last, so the newest
-committed version names the last applied load. A restart resumes after
-that load, so no load is skipped or applied twice, and re-applying a load
-changes nothing because a voter's best row over the same rows is the same
-row.
-Versions written and superseded within one run are removed by that run.
+Nothing written earlier is written again. A ballot enters only if it beats the
+voter's stored one, so the table is the best row per voter over all parts.
+Spark commits a part by writing its ``_SUCCESS`` file last. A restart goes on
+after the last committed part, so none is skipped or applied twice, and
+applying a part again writes the same changes.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ballotscope.operators import ballots as B
-from ballotscope.sources.storage import committed_subfolders, remove_own_folder
+from ballotscope.sources import schemas
+from ballotscope.sources.storage import committed_subfolders
+
+VOTER_ID = "IDENTIFICATION_NUMBER"
+CHANGES = T.StructType(
+    [*schemas.BALLOTS.fields, T.StructField("StatusRank", T.IntegerType()), T.StructField("Sign", T.IntegerType())]
+)
 
 
 class BestBallotTable:
-    """A stored best-ballot table under ``folder``."""
+    """A stored best-ballot table under ``folder``; ``parts`` names what it has taken in, in order."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._last: dt.date | None = self._read_last_applied()
-
-    def version_path(self, load_date: dt.date) -> str:
-        return f"{self.folder}/versions/load={load_date.isoformat()}"
-
-    def _read_last_applied(self) -> dt.date | None:
-        names = committed_subfolders(self.spark, f"{self.folder}/versions")
-        dates = [dt.date.fromisoformat(n.split("=", 1)[1]) for n in names if n.startswith("load=")]
-        return max(dates) if dates else None
-
-    def last_applied(self) -> dt.date | None:
-        """The latest load marked applied, or None for a new table."""
-        return self._last
-
-    def current(self) -> DataFrame | None:
-        return None if self._last is None else self.spark.read.parquet(self.version_path(self._last))
-
-    def apply(self, load_date: dt.date, rows: DataFrame) -> None:
-        """Merge one load's live rows (ballot columns, no StatusRank) into the table as its next version."""
-        current = self.current()
-        merged_input = rows if current is None else current.drop("StatusRank").unionByName(rows)
-        B.best_ballot(merged_input).write.mode("overwrite").parquet(self.version_path(load_date))
-        self._last = load_date
+        self.parts = committed_subfolders(spark, self.folder)
+
+    def changes(self, *parts: str) -> DataFrame:
+        """The signed changes that ``parts`` made."""
+        if not parts:
+            return self.spark.createDataFrame([], CHANGES)
+        return self.spark.read.schema(CHANGES).parquet(*[f"{self.folder}/{p}" for p in parts])
+
+    def _kept_rows(self, parts: list[str]) -> DataFrame:
+        """Ballots that were kept at some time; a voter's best one is the current one."""
+        return self.changes(*parts).where("Sign = 1").select(*schemas.BALLOTS.names)
+
+    def current(self) -> DataFrame:
+        """One row per voter over all parts."""
+        return B.best_ballot(self._kept_rows(self.parts))
+
+    def apply(self, part: str, rows: DataFrame) -> None:
+        """Merge live ballot rows into the table as ``part``, whose name sorts after the earlier ones."""
+        new = B.best_ballot(rows.select(*schemas.BALLOTS.names))
+        stored = self._kept_rows([p for p in self.parts if p < part])
+        voters = new.select(F.col(VOTER_ID).alias("_id"))
+        old = B.best_ballot(stored.join(voters, F.col(VOTER_ID).eqNullSafe(F.col("_id")), "left_semi"))
+        both = new.withColumn("Sign", F.lit(1)).unionByName(old.withColumn("Sign", F.lit(-1)))
+        # Of equal rows the stored one comes first and stays.
+        order = Window.partitionBy(VOTER_ID).orderBy(*B.best_order(both.columns), "Sign")
+        ranked = both.withColumn("_first", F.row_number().over(order) == 1)
+        # A new ballot enters when it comes first; a stored one leaves when it does not.
+        changed = ranked.where((F.col("Sign") == 1) == F.col("_first")).drop("_first")
+        changed.write.mode("overwrite").parquet(f"{self.folder}/{part}")
+        self.parts = sorted({*self.parts, part})
+
+
+def load_name(load_date: dt.date) -> str:
+    """The part that holds one morning's load."""
+    return f"load-{load_date.isoformat()}"
 
 
 def load_dates(live: DataFrame) -> list[dt.date]:
@@ -62,25 +80,20 @@ def load_dates(live: DataFrame) -> list[dt.date]:
     return [r["d"] for r in rows if r["d"] is not None]
 
 
+def _midnight(day: dt.date):
+    return F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
+
+
 def rows_of_load(live: DataFrame, load_date: dt.date) -> DataFrame:
-    start = dt.datetime.combine(load_date, dt.time())
-    end = start + dt.timedelta(days=1)
     loaded = F.col("LOADED_AT")
-    return live.where((loaded >= F.lit(start).cast("timestamp_ntz")) & (loaded < F.lit(end).cast("timestamp_ntz")))
+    return live.where((loaded >= _midnight(load_date)) & (loaded < _midnight(load_date + dt.timedelta(days=1))))
 
 
 def catch_up(table: BestBallotTable, live: DataFrame) -> DataFrame:
     """Apply every load after the last applied one, in date order, and return the table."""
-    last = table.last_applied()
-    written_now: list[dt.date] = []
-    for d in load_dates(live):
-        if last is not None and d <= last:
-            continue
-        table.apply(d, rows_of_load(live, d))
-        if written_now:
-            remove_own_folder(table.spark, table.version_path(written_now[-1]))
-        written_now.append(d)
-    current = table.current()
-    if current is None:
-        return B.best_ballot(live.limit(0))
-    return current
+    if table.parts:
+        last = dt.date.fromisoformat(table.parts[-1].removeprefix("load-"))
+        live = live.where(F.col("LOADED_AT") >= _midnight(last + dt.timedelta(days=1)))
+    for day in load_dates(live):
+        table.apply(load_name(day), rows_of_load(live, day))
+    return table.current()

@@ -1,13 +1,14 @@
 """Streaming daily and precinct reports kept equal to the batch reports.
 
-Ballot files are read as a stream in arrival order. The kept-ballot state
-(:mod:`ballotscope.streaming.kept_ballots`) turns them into signed changes;
-each micro-batch joins its changes to the static voter file (and crosswalk),
-aggregates them to days or cells and folds them into the written report
-table. Report tables are small (one row per day or per cell), so each batch
-writes the whole table as a new version named by the batch id; a batch
-whose version is already committed was applied before a restart and is
-skipped, so no change is lost or counted twice.
+Ballot files are read as a stream in arrival order. Each micro-batch is merged
+into a stored table of kept ballots (:mod:`ballotscope.plans.incremental`),
+which tells by signed rows what the batch has changed: a better ballot counts
+1 and the one it replaces -1. The changes are joined to the static voter file
+(and crosswalk), aggregated to days or cells and folded into the report table,
+so a report is corrected, not only appended to. Report tables are small (one
+row per day or per cell), so each batch writes the whole table as a new
+version named by the batch id. A restart repeats at most the last batch, and
+what that batch had already committed is not applied again.
 """
 
 from __future__ import annotations
@@ -22,10 +23,10 @@ from ballotscope.operators import ballots as B
 from ballotscope.operators import geography as G
 from ballotscope.operators import trend as TR
 from ballotscope.operators import voters as V
+from ballotscope.plans.incremental import BestBallotTable
 from ballotscope.sources import schemas
 from ballotscope.sources.sinks import write_records
 from ballotscope.sources.storage import committed_subfolders, remove_own_folder
-from ballotscope.streaming.kept_ballots import kept_ballot_changes
 
 
 class VersionedTable:
@@ -141,27 +142,31 @@ def ballot_stream(spark: SparkSession, source: str, files_per_batch: int) -> Dat
     )
 
 
-def run_until_caught_up(changes: DataFrame, table: VersionedTable, fold, report, path: str, checkpoint: str) -> None:
-    """Apply every available batch of changes to ``table`` and stop.
+def run_until_caught_up(ballots: DataFrame, folder: str, fold, report) -> DataFrame:
+    """Apply every available batch of live ``ballots``, stop and return the report.
 
-    After each batch the whole ``report`` of the table stands at ``path``.
+    After each batch the whole ``report`` of the ballots seen so far stands at
+    ``<folder>/report``.
     """
+    spark = ballots.sparkSession
+    kept, table = BestBallotTable(spark, f"{folder}/kept"), VersionedTable(spark, f"{folder}/counts")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        part = f"batch-{batch_id:012d}"
+        if part not in kept.parts:
+            kept.apply(part, batch)
         if batch_id not in table.committed():
-            batch.persist()
-            table.write(batch_id, fold(table.latest(), batch))
-            batch.unpersist()
-        write_records(report(table.latest(), batch.sparkSession), path)
+            table.write(batch_id, fold(table.latest(), kept.changes(part)))
+        write_records(report(table.latest(), spark), f"{folder}/report")
 
     query = (
-        changes.writeStream.outputMode("append")
-        .foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
+        ballots.writeStream.foreachBatch(apply)
+        .option("checkpointLocation", f"{folder}/_progress")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    return report(table.latest(), spark)
 
 
 def stream_daily_returns(
@@ -175,14 +180,12 @@ def stream_daily_returns(
     files_per_batch: int = 8,
 ) -> DataFrame:
     """Keep ``<folder>/report`` equal to the daily report of the ballot files seen so far, and return it."""
-    changes = kept_ballot_changes(B.live_ballots(ballot_stream(spark, source, files_per_batch), election))
-    table = VersionedTable(spark, f"{folder}/daily")
+    ballots = B.live_ballots(ballot_stream(spark, source, files_per_batch), election)
 
     def fold(current: DataFrame | None, batch: DataFrame) -> DataFrame:
         return merge_daily(current, daily_changes(batch, voters, cycle_start, as_of))
 
-    run_until_caught_up(changes, table, fold, daily_result, f"{folder}/report", f"{folder}/_checkpoint")
-    return daily_result(table.latest(), spark)
+    return run_until_caught_up(ballots, folder, fold, daily_result)
 
 
 def stream_precinct_summary(
@@ -195,11 +198,9 @@ def stream_precinct_summary(
     files_per_batch: int = 8,
 ) -> DataFrame:
     """Keep ``<folder>/report`` equal to the precinct report of the ballot files seen so far, and return it."""
-    changes = kept_ballot_changes(B.live_ballots(ballot_stream(spark, source, files_per_batch), election))
-    table = VersionedTable(spark, f"{folder}/cells")
+    ballots = B.live_ballots(ballot_stream(spark, source, files_per_batch), election)
 
     def fold(current: DataFrame | None, batch: DataFrame) -> DataFrame:
         return merge_cells(current, cell_changes(batch, voters, localities))
 
-    run_until_caught_up(changes, table, fold, precinct_result, f"{folder}/report", f"{folder}/_checkpoint")
-    return precinct_result(table.latest(), spark)
+    return run_until_caught_up(ballots, folder, fold, precinct_result)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from ballotscope.operators import ballots as B
 from ballotscope.plans import incremental as INC
 from compare import assert_same_rows, spark_rows
@@ -27,7 +29,7 @@ def test_each_load_leaves_the_best_of_rows_so_far(spark, tmp_path):
     live = _live(spark, rows)
     table = INC.BestBallotTable(spark, str(tmp_path / "t"))
     for d in INC.load_dates(live):
-        table.apply(d, INC.rows_of_load(live, d))
+        table.apply(INC.load_name(d), INC.rows_of_load(live, d))
         so_far = live.where(live["LOADED_AT"] < dt.datetime.combine(d + dt.timedelta(days=1), dt.time()))
         assert_same_rows(spark_rows(table.current()), spark_rows(B.best_ballot(so_far)))
 
@@ -38,9 +40,9 @@ def test_restart_resumes_after_last_applied_load(spark, tmp_path):
     folder = str(tmp_path / "t")
     first = INC.BestBallotTable(spark, folder)
     d0 = INC.load_dates(live)[0]
-    first.apply(d0, INC.rows_of_load(live, d0))
+    first.apply(INC.load_name(d0), INC.rows_of_load(live, d0))
     resumed = INC.BestBallotTable(spark, folder)
-    assert resumed.last_applied() == d0
+    assert resumed.parts == [INC.load_name(d0)]
     out = INC.catch_up(resumed, live)
     assert_same_rows(spark_rows(out), spark_rows(B.best_ballot(live)))
 
@@ -50,11 +52,25 @@ def test_reapplying_a_load_changes_nothing(spark, tmp_path):
     table = INC.BestBallotTable(spark, str(tmp_path / "t"))
     INC.catch_up(table, live)
     before = spark_rows(table.current())
-    last = table.last_applied()
-    table.apply(last, INC.rows_of_load(live, last))
+    last = INC.load_dates(live)[-1]
+    table.apply(INC.load_name(last), INC.rows_of_load(live, last))
     assert_same_rows(spark_rows(table.current()), before)
 
 
+def test_a_load_writes_only_what_it_changes(spark, tmp_path):
+    live = _live(spark, _spread(BALLOTS))
+    table = INC.BestBallotTable(spark, str(tmp_path / "t"))
+    INC.catch_up(table, live)
+    again = live.withColumn("LOADED_AT", live["LOADED_AT"] + F.expr("interval 30 days"))
+    table.apply("load-2026-12-01", again)
+    assert table.changes("load-2026-12-01").count() == 0
+    # A made-up marked ballot beats the voter's issued one.
+    better = [(5, "General", "Marked", dt.datetime(2026, 10, 2), *BALLOTS[0][4:])]
+    table.apply("load-2026-12-02", _live(spark, better))
+    got = {r["Sign"]: r["BALLOT_STATUS"] for r in table.changes("load-2026-12-02").collect()}
+    assert got == {1: "Marked", -1: "Issued"}
+
+
 def test_job_on_fixture_tables(spark, tmp_path):
     from ballotscope.plans import jobs
 
