@@ -89,3 +89,33 @@ def test_same_point_cut_follows_the_kept_ballot(spark, edge_dir):
 def test_best_ballot_prefers_resolution_over_receipt(spark, edge_dir):
     best = {r["IDENTIFICATION_NUMBER"]: r["BALLOT_STATUS"] for r in jobs.best_ballot(spark, edge_dir).collect()}
     assert best[4] == "Marked" and best[1] == "Marked" and 7 not in best
+
+
+def test_total_row_comes_first_and_adds_up(spark, edge_dir):
+    rows = jobs.with_total_row(spark, edge_dir).collect()
+    got = [(r["CountyName"], r["IsTotal"], r["VotedCount"], r["OutCount"]) for r in rows]
+    assert got == [(N, True, 5, 2), ("Ash", False, 3, 1), ("Birch", False, 2, 1)]
+
+
+def test_race_shares_leave_unmatched_voters_out(spark, edge_dir):
+    rows = jobs.race_shares(spark, edge_dir, as_of=AS_OF).where("Area = 'statewide' AND Cycle IN ('NOW', 'BASE')").collect()
+    assert {(r["Cycle"], r["Race"]): round(r["Share"], 4) for r in rows} == {
+        ("NOW", "W"): 0.25,
+        ("NOW", "B"): 0.25,
+        ("NOW", "H"): 0.25,
+        ("NOW", "O"): 0.25,
+        ("BASE", "W"): 0.6667,
+        ("BASE", "A"): 0.3333,
+    }
+
+
+def test_pace_curve_counts_early_receipts_at_the_horizon(spark, edge_dir):
+    rows = {r["DaysOut"]: (r["NowReturned"], r["SameReturned"]) for r in jobs.pace_curve(spark, edge_dir).collect()}
+    assert sorted(rows) == list(range(47))
+    expected = {0: (6, 2), 20: (6, 2), 21: (6, 1), 33: (6, 1), 34: (5, 1), 35: (5, 0), 43: (5, 0), 44: (1, 0), 46: (1, 0)}
+    assert {d: rows[d] for d in expected} == expected
+
+
+def test_chase_list_ranks_ties_by_county(spark, edge_dir):
+    rows = jobs.outstanding_chase_precincts(spark, edge_dir, size=1).collect()
+    assert [(r["District"], r["CountyName"], r["PrecinctName"]) for r in rows] == [("02", "Ash", "A2")]

@@ -45,7 +45,7 @@ def test_rejects_a_bound_below_one(spark):
         joins.left_join_spread_hot_keys(df.withColumnRenamed("StateFileID", "k"), "k", df, "StateFileID", hot_rows=0)
 
 
-@pytest.mark.parametrize("job", ["precinct_summary", "statewide_summary", "cohort_counts", "unmatched_ballots"])
+@pytest.mark.parametrize("job", ["precinct_summary", "statewide_summary", "cohort_counts", "match_voters"])
 def test_jobs_agree_when_every_repeated_voter_id_is_hot(spark, data_root, monkeypatch, job):
     folder = f"{data_root}/odd"
     want = normalise(getattr(jobs, job)(spark, folder).collect())
