@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotscope.llm.common import read_table
-from ballotscope.sources.storage import checkpoint_dir
+from ballotscope.sources.storage import checkpoint_dir, snapshot
 
 VERSION = b"WARC/1.1\r\n"
 END = "\r\n\r\n"
@@ -99,12 +99,14 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REV
     """Archive ``pages`` (page_id, url, payload) in the new folder ``path``, one compressed file per task.
 
     Of equal payloads the one with the largest page_id is stored, the others
-    revisit it. A null payload is empty, a null url too.
+    revisit it. A null payload is empty, a null url too; a page without an id
+    has none when read back.
     """
     payload = F.coalesce("payload", F.lit(b""))
     rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload")).withColumn("d", sha1_base32(F.col("payload")))
     stored = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("d").agg(F.max("page_id").alias("first"), F.count("*").alias("n"))
-    linked = rows.join(stored.where("n > 1").select("d", "first"), "d", "left")
+    # Stored first, so that the join can split a payload that very many pages share.
+    linked = rows.join(snapshot(stored.where("n > 1").select("d", "first")), "d", "left")
     revisits = F.when(F.col("first") != F.col("page_id"), F.col("first"))
 
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,8 +136,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     records = lines.withColumn("header", header).select(
         of("WARC-Type").alias("record_type"),
         F.coalesce(of("WARC-Segment-Origin-ID"), of("WARC-Record-ID")).alias("origin"),
-        of("Page-Id").cast("long").alias("page_id"),
-        of("Refers-To-Page").cast("long").alias("refers_to"),
+        of("Page-Id").try_cast("long").alias("page_id"),
+        of("Refers-To-Page").try_cast("long").alias("refers_to"),
         F.regexp_replace(of("WARC-Payload-Digest"), "^sha1:", "").alias("digest"),
         of("WARC-Segment-Number").cast("int").alias("number"),
         of("WARC-Segment-Total-Length").cast("long").alias("total"),

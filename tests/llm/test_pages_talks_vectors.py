@@ -28,6 +28,13 @@ def test_archives_are_a_round_trip(spark, scratch_dir):
     assert digest == base64.b32encode(hashlib.sha1(payloads[6]).digest()).decode()
 
 
+def test_pages_without_an_id(spark, scratch_dir):
+    pages = spark.createDataFrame([(None, None, b"a"), (3, None, b"b"), (None, None, b"b")], "page_id long, url string, payload binary")
+    warc.write_archives(pages, f"{scratch_dir}/a")
+    read = warc.read_archives(spark, f"{scratch_dir}/a").collect()
+    assert sorted((r.page_id or 0, bytes(r.payload)) for r in read) == [(0, b"a"), (0, b"b"), (3, b"b")]
+
+
 def test_incomplete_segments_give_no_payload(spark, scratch_dir):
     records = warc.page_records(1, "http://a/", b"x" * 5000, "D", None, 1000)
     rows = spark.createDataFrame([(r.decode(),) for r in records[:2] + records[3:]], "value string")
