@@ -44,6 +44,8 @@ GROUP_CONTEXTS = 4_000
 CORE_CONTEXTS = 1_000
 #: Bytes of a text searched for anchors at a time.
 BLOCK = 1 << 20
+#: Texts whose anchors are held in memory together.
+TEXTS_AT_ONCE = 500
 ANCHOR = "array<struct<core:bigint,context:bigint,a:int,b:int,q:int>>"
 
 
@@ -81,10 +83,10 @@ def find_anchors(length: int, reach: int):
     digest = xxhash.xxh3_64_intdigest
 
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for part in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, len(b), TEXTS_AT_ONCE)):
             columns, sizes = [[], [], []], [0]
             cores, contexts = [], []
-            for value in batch:
+            for value in part:
                 data = (value.as_py() or "").encode()
                 a, b, q = anchors(data, length, reach)
                 for column, values in zip(columns, (a, b, q), strict=True):
