@@ -13,6 +13,7 @@ by cohorts x districts x races.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,6 +100,25 @@ def now_members_from_matched(matched: DataFrame) -> DataFrame:
     )
 
 
+def early_members(
+    now_returned: DataFrame | None,
+    base_history: DataFrame | None,
+    extra_history: DataFrame | None,
+    same_cut: DataFrame | None,
+) -> list[DataFrame]:
+    """Members (Cycle, CD, IDENTIFICATION_NUMBER) of each early-voting cohort that has a source; EXTRA has no districts."""
+    parts = []
+    if now_returned is not None:
+        parts.append(_members(now_returned, "NOW", F.col("CONG_CODE_VALUE")))
+    if base_history is not None:
+        parts.append(_members(early_voters(base_history), "BASE", F.col("CONG_CODE_VALUE")))
+    if extra_history is not None:
+        parts.append(_members(early_voters(extra_history), "EXTRA", F.lit(None)))
+    if same_cut is not None:
+        parts.append(_members(same_cut, "SAME", F.col("CONG_CODE_VALUE")))
+    return parts
+
+
 def stack_cohorts(
     now_returned: DataFrame | None,
     base_history: DataFrame | None,
@@ -113,18 +133,10 @@ def stack_cohorts(
     gives NOW members already matched to the voter file (see
     :func:`now_members_from_matched`), in place of ``now_returned``.
     """
-    parts = [] if now_raced is not None else [_members(now_returned, "NOW", F.col("CONG_CODE_VALUE"))]
-    if base_history is not None:
-        parts.append(_members(early_voters(base_history), "BASE", F.col("CONG_CODE_VALUE")))
-    if extra_history is not None:
-        parts.append(_members(early_voters(extra_history), "EXTRA", F.lit(None)))
-    if same_cut is not None:
-        parts.append(_members(same_cut, "SAME", F.col("CONG_CODE_VALUE")))
+    parts = early_members(now_returned if now_raced is None else None, base_history, extra_history, same_cut)
     raced = now_raced
     if parts:
-        members = parts[0]
-        for p in parts[1:]:
-            members = members.unionByName(p)
+        members = reduce(DataFrame.unionByName, parts)
         joined = attach_race(members, voters).select("Cycle", "CD", "Race")
         raced = joined if raced is None else raced.unionByName(joined)
     registered = voters.select(F.lit("REG").alias("Cycle"), F.col("CD"), R.race_bucket("CodedRaceName").alias("Race"))
@@ -315,3 +327,38 @@ def turnout_by_district_race(counts: DataFrame) -> DataFrame:
     return per.where(F.col("Registered") > 0).select(
         "CD", "Race", "Registered", "Voted", R.share("Voted", "Registered").alias("Turnout")
     )
+
+
+# Lowest age of each band; younger and implausibly old voters are of unknown age.
+AGE_BANDS = ((65, "65+"), (45, "45-64"), (30, "30-44"), (18, "18-29"))
+OLDEST_AGE = 110
+UNKNOWN_AGE = "Unknown"
+
+
+def birth_years(births: DataFrame) -> DataFrame:
+    """The birth year of each voter id, left out where the extract gives none or several."""
+    years = births.groupBy("StateFileID").agg(F.min("BirthYear").alias("BirthYear"), F.max("BirthYear").alias("_last"))
+    return years.where(F.col("BirthYear") == F.col("_last")).drop("_last")
+
+
+def age_band(age: Column) -> Column:
+    """Age band of an age in years."""
+    band = F.when(age > OLDEST_AGE, UNKNOWN_AGE)
+    for lowest, name in AGE_BANDS:
+        band = band.when(age >= lowest, name)
+    return band.otherwise(UNKNOWN_AGE)
+
+
+def returns_by_age_band(members: DataFrame, births: DataFrame, years: dict[str, int]) -> DataFrame:
+    """Early voters per cohort, area and age band, with each known band's share of all known ages.
+
+    ``members`` come from :func:`early_members`; ``years`` gives the election
+    year of each cohort. Repeated members count each time.
+    """
+    age = _lookup(years, F.col("Cycle")).cast("int") - F.col("BirthYear")
+    aged = members.join(birth_years(births), F.col("IDENTIFICATION_NUMBER") == F.col("StateFileID"), "left")
+    counts = aged.groupBy("Cycle", R.normalize_district("CD").alias("CD"), age_band(age).alias("AgeBand")).agg(F.count("*").alias("Voters"))
+    rows = _with_areas(counts, ("Cycle", "AgeBand"), [F.sum("Voters").alias("Voters")])
+    known = F.when(F.col("AgeBand") != UNKNOWN_AGE, F.col("Voters"))
+    total = F.sum(known).over(Window.partitionBy("Cycle", "Area"))
+    return rows.select("Cycle", "Area", "AgeBand", "Voters", R.share(known, total).alias("Share"))

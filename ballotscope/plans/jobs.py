@@ -9,6 +9,7 @@ day, the election and report parameters.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from ballotscope.functions import rules as R
 from ballotscope.operators import ballots as B
 from ballotscope.operators import cohorts as C
 from ballotscope.operators import geography as G
+from ballotscope.operators import issues as I
 from ballotscope.operators import snapshots as SN
 from ballotscope.operators import trend as T
 from ballotscope.operators import views as VW
@@ -235,6 +237,29 @@ def outstanding_chase_precincts(spark: SparkSession, data_dir: str, size: int =
     return VW.outstanding_chase_precincts(_precincts(_run(spark, data_dir)), size)
 
 
+def outstanding_by_days_issued(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Outstanding ballots per county by days since issue, to follow up on old ones."""
+    run = _run(spark, data_dir, as_of=as_of)
+    return I.outstanding_by_days_issued(run.cells, run.inputs.table("ballot_issues"), run.election, run.as_of)
+
+
+def mail_return_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that mail ballots take from issue to receipt, per county."""
+    run = _run(spark, data_dir)
+    return I.mail_return_times(run.cells, run.inputs.table("ballot_issues"), run.election)
+
+
+def precinct_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each precinct's district by most of its ballots, and the ballots that stray from it."""
+    return I.precinct_districts(_run(spark, data_dir).cells)
+
+
+def suggest_localities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counties suggested for the ballot localities that the crosswalk does not map."""
+    run = _run(spark, data_dir)
+    return I.suggest_localities(run.matched, run.inputs.localities)
+
+
 # -- daily series -------------------------------------------------------------------
 
 
@@ -352,6 +377,18 @@ def turnout_by_district_race(spark: SparkSession, data_dir: str, as_of: dt.date
     return C.turnout_by_district_race(_run(spark, data_dir, as_of=as_of).cohort_counts)
 
 
+def returns_by_age_band(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Early voters of this and past cycles by age band, statewide and per district."""
+    run = _run(spark, data_dir, as_of=as_of)
+    c = run.cycle
+    base, extra = run.comparison(c.base_source, "history_base"), run.comparison(c.extra_source, "history_extra")
+    members = reduce(DataFrame.unionByName, C.early_members(run.now_returned, base, extra, run.same_cut))
+    # A published key such as G22 ends with the year of its election.
+    keys = {"NOW": c.current_key, "BASE": c.base_key, "EXTRA": c.extra_key, "SAME": c.same_key}
+    years = {tag: 2000 + int(key[-2:]) for tag, key in keys.items() if key}
+    return C.returns_by_age_band(members, run.inputs.table("voter_births"), years)
+
+
 # -- publishing -------------------------------------------------------------------------
 
 

@@ -49,6 +49,9 @@ LOCALITIES = _schema(("LOCALITYNAME", _S), ("CountyName", _S))
 HISTORY_BASE = _schema(("IDENTIFICATION_NUMBER", _L), ("CONG_CODE_VALUE", _S), ("ABSENTEE", _S))
 HISTORY_EXTRA = _schema(("IDENTIFICATION_NUMBER", _L), ("ABSENTEE", _S))
 
+BALLOT_ISSUES = _schema(("IDENTIFICATION_NUMBER", _L), ("ELECTION_NAME", _S), ("ISSUE_DATE", _D))
+VOTER_BIRTHS = _schema(("StateFileID", _L), ("BirthYear", T.IntegerType()))
+
 CYCLES = _schema(
     ("election_name", _S),
     ("election_day", _D),
@@ -69,7 +72,7 @@ CYCLES = _schema(
     ("min_ballots", T.IntegerType()),
 )
 
-# Every input by table name, in load order.
+# Every input of the morning batch by table name, in load order.
 INPUTS: dict[str, T.StructType] = {
     "ballots": BALLOTS,
     "voters": VOTERS,
@@ -80,6 +83,9 @@ INPUTS: dict[str, T.StructType] = {
     "cycles": CYCLES,
 }
 
+# Inputs that only single reports need.
+EXTRA_INPUTS: dict[str, T.StructType] = {"ballot_issues": BALLOT_ISSUES, "voter_births": VOTER_BIRTHS}
+
 # Comparison tables are named by the cycle settings; each must carry one of
 # these shapes.
 COMPARISON_SCHEMAS = {

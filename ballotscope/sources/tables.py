@@ -31,7 +31,7 @@ def load_table(spark: SparkSession, data_dir: str | None, name: str, schema: T.S
     ``schema`` defaults to the declared schema of ``name``; comparison tables
     named by the cycle settings pass the shape they must have.
     """
-    schema = schema or schemas.INPUTS.get(name)
+    schema = schema or (schemas.INPUTS | schemas.EXTRA_INPUTS).get(name)
     if schema is None:
         raise MissingInputError(f"no declared schema for table {name!r}")
     try:
