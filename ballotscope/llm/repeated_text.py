@@ -19,12 +19,16 @@ losing a match:
 
 A core with very many different contexts, as at the edge of a boilerplate
 passage, would not fit one task; its strings are compared by digest instead.
+
+Passages measured in words are found in the same way: each word is replaced by
+a code of fixed length, so that equally many words have equally many bytes.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +50,15 @@ CORE_CONTEXTS = 1_000
 BLOCK = 1 << 20
 #: Texts whose anchors are held in memory together.
 TEXTS_AT_ONCE = 500
+#: The fewest words of a passage that is removed for being repeated.
+PASSAGE_WORDS = 51
+#: Bytes that stand for a word.
+CODE_BYTES = 5
+#: Thai to Lao, Burmese, Khmer, kana and Han: written without spaces.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff"
+LETTER = rf"[^\x20\x09-\x0D{UNSPACED}]"
+#: Each letter of an unspaced script counts as a word, and so does each one of a run too long for a word.
+PASSAGE_WORD = re.compile(rf"[{UNSPACED}]|(?<!{LETTER}){LETTER}{{1,40}}(?!{LETTER})|{LETTER}")
 ANCHOR = "array<struct<core:bigint,context:bigint,a:int,b:int,q:int>>"
 
 
@@ -77,8 +90,19 @@ def anchors(data: bytes, length: int, reach: int) -> tuple[np.ndarray, np.ndarra
     return a, b, q
 
 
-def find_anchors(length: int, reach: int):
-    """Batch function: the anchors of each text with digests of core and context."""
+def text_bytes(text: str | None) -> bytes:
+    return (text or "").encode()
+
+
+def word_codes(text: str | None) -> bytes:
+    """The words of a text as digests of ``CODE_BYTES`` bytes."""
+    words = PASSAGE_WORD.findall(text or "")
+    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, words), "<u8", len(words))
+    return digests.view("u1").reshape(-1, 8)[:, :CODE_BYTES].tobytes()
+
+
+def find_anchors(length: int, reach: int, encode: Callable[[str | None], bytes]):
+    """Batch function: the anchors of each encoded text with digests of core and context."""
     kind = pa.struct({"core": pa.int64(), "context": pa.int64(), "a": pa.int32(), "b": pa.int32(), "q": pa.int32()})
     digest = xxhash.xxh3_64_intdigest
 
@@ -87,7 +111,7 @@ def find_anchors(length: int, reach: int):
             columns, sizes = [[], [], []], [0]
             cores, contexts = [], []
             for value in part:
-                data = (value.as_py() or "").encode()
+                data = encode(value.as_py())
                 a, b, q = anchors(data, length, reach)
                 for column, values in zip(columns, (a, b, q), strict=True):
                     column.append(values)
@@ -152,11 +176,24 @@ def string_digests(left: Column, right: Column, core: Column, count: Column, rea
     return digests(left, right, core, count)
 
 
-def repeated_runs(docs: DataFrame, length: int = LENGTH, reach: int = REACH) -> DataFrame:
-    """Runs [a, b) of starts of repeated strings in the texts of ``docs`` (doc, text)."""
+def encoded(encode: Callable[[str | None], bytes]) -> Column:
+    """The column ``text`` as the bytes that are compared."""
+    if encode is text_bytes:
+        return F.col("text").cast("binary")
+
+    @F.arrow_udf("binary")
+    def codes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, len(b), TEXTS_AT_ONCE)):
+            yield pa.array([encode(t.as_py()) for t in part], pa.binary())
+
+    return codes("text")
+
+
+def repeated_runs(docs: DataFrame, length: int, reach: int, encode: Callable[[str | None], bytes] = text_bytes) -> DataFrame:
+    """Runs [a, b) of starts of repeated strings in the encoded texts of ``docs`` (doc, text)."""
     spark = docs.sparkSession
     folder = f"{checkpoint_dir(spark)}/anchors-{uuid.uuid4()}"
-    found = F.arrow_udf(find_anchors(length, reach), ANCHOR)("text")
+    found = F.arrow_udf(find_anchors(length, reach, encode), ANCHOR)("text")
     docs.select("doc", found.alias("found")).select("doc", F.inline("found")).write.parquet(folder)
     places = spark.read.parquet(folder)
     cores = places.groupBy("core").agg(F.count("*").alias("n"), F.min("context").alias("low"), F.max("context").alias("high"))
@@ -171,17 +208,16 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH, reach: int = REACH) ->
     again = mixed.join(contexts.where("n > 1").select("core", "context"), ["core", "context"]).select("doc", "a", "b")
 
     size = F.lit(length - reach + 1)
-    data = F.col("text").cast("binary")
     edges = contexts.join(contexts.groupBy("core").agg(F.count("*").alias("contexts")), "core").select("core", "contexts", "p.*")
     edges = snapshot(
-        edges.join(docs, "doc").select(
+        edges.join(docs.select("doc", encoded(encode).alias("data")), "doc").select(
             "core",
             "contexts",
             "doc",
             "a",
             "b",
-            F.substring(data, F.col("a") + 1, F.col("q") - F.col("a")).alias("left"),
-            F.substring(data, F.col("q") + size + 1, F.col("b") - 1 + length - F.col("q") - size).alias("right"),
+            F.substring("data", F.col("a") + 1, F.col("q") - F.col("a")).alias("left"),
+            F.substring("data", F.col("q") + size + 1, F.col("b") - 1 + length - F.col("q") - size).alias("right"),
         )
     )
     groups = edges.where(F.col("contexts") <= CORE_CONTEXTS)
@@ -219,6 +255,14 @@ def without_runs(length: int):
     return cut
 
 
+def with_runs(docs: DataFrame, length: int, reach: int, encode: Callable[[str | None], bytes] = text_bytes) -> DataFrame:
+    """Each row of ``docs`` (doc_id, text, ...) as ``row``, its text, and the runs of repeated starts in its encoded text."""
+    name = F.xxhash64("doc_id", "text")
+    runs = repeated_runs(docs.select(name.alias("doc"), "text"), length, reach, encode)
+    found = snapshot(runs.distinct().groupBy("doc").agg(F.collect_list(F.struct("a", "b")).alias("runs")))
+    return docs.select(F.struct(*[F.col(f"`{n}`") for n in docs.columns]).alias("row"), "text", name.alias("doc")).join(found, "doc", "left")
+
+
 def remove_repeated_text(docs: DataFrame, length: int = LENGTH, reach: int = REACH) -> DataFrame:
     """The rows of ``docs`` (doc_id, text, ...) with ``left``: kept bytes, n_removed and n_spans.
 
@@ -226,20 +270,42 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH, reach: int = REA
     places. Null and short texts keep all they have. An empty table gives no
     rows. All other columns stay as they are.
     """
-    name = F.xxhash64("doc_id", "text")
-    runs = repeated_runs(docs.select(name.alias("doc"), "text"), length, reach)
-    found = snapshot(runs.distinct().groupBy("doc").agg(F.collect_list(F.struct("a", "b")).alias("runs")))
-    joined = docs.select(F.struct(*[F.col(f"`{n}`") for n in docs.columns]).alias("row"), "text", name.alias("doc")).join(found, "doc", "left")
+    joined = with_runs(docs, length, reach)
     left = F.arrow_udf(without_runs(length), "struct<kept:binary,n_removed:bigint,n_spans:bigint>")("text", "runs")
     return joined.select("row", left.alias("left"))
 
 
-def documents_without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``docs`` with shortened texts; a letter cut through goes as a whole, and texts left empty stay."""
-    cut = remove_repeated_text(docs, length)
-    valid = F.arrow_udf(lambda c: pa.array([b.as_py().decode(errors="ignore") for b in c], pa.string()), "string")
-    text = F.when(F.col("left.n_removed") > 0, valid(F.col("left.kept"))).otherwise(F.col("row.text"))
-    return cut.select(*[text.alias(n) if n == "text" else F.col(f"row.`{n}`") for n in docs.columns])
+def without_passages(words: int):
+    """Batch function: each text without the passages of ``words`` words that start in the runs of its codes."""
+
+    def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        out = []
+        for value, found in zip(texts, runs, strict=True):
+            text = value.as_py()
+            if found.is_valid and text:
+                places = [m.span() for m in PASSAGE_WORD.finditer(text)]
+                kept, done = [], 0
+                # Only strings that start with a word's first byte are passages.
+                for a, b in sorted((-(-r["a"] // CODE_BYTES), -(-r["b"] // CODE_BYTES)) for r in found.as_py()):
+                    if a < b:
+                        kept.append(text[done : places[a][0]])
+                        done = max(done, places[b + words - 2][1])
+                text = "".join(kept) + text[done:]
+            out.append(text)
+        return pa.array(out, pa.string())
+
+    return cut
+
+
+def documents_without_repeats(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
+    """``docs`` without the passages of at least ``words`` words that also occur elsewhere; texts left empty stay.
+
+    Passages are equal if their words are, whatever white space is between them.
+    """
+    length = words * CODE_BYTES
+    found = with_runs(docs, length, length // 2, word_codes)
+    text = F.arrow_udf(without_passages(words), "string")("text", "runs")
+    return found.select(*[text.alias(n) if n == "text" else F.col(f"row.`{n}`") for n in docs.columns])
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the long passages that also occur elsewhere."""
+    """All documents, without the passages of more than 50 words that also occur elsewhere."""
     return with_length(documents_without_repeats(docs))
 
 

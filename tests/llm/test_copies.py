@@ -7,7 +7,9 @@ import random
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ballotscope.llm import near_copies, repeated_text
 from ballotscope.llm.components import connected_components
 from ballotscope.llm.suffix_array import repeated_starts, suffix_order
@@ -54,6 +56,37 @@ def test_repeated_text_equals_brute_force(spark, monkeypatch):
         assert [got[i] for i in range(len(texts))] == want
 
 
+def test_passages_of_more_than_fifty_words_go(spark):
+    rng = random.Random(6)
+    prose = lambda n, letters="abcdefgh", size=5: " ".join("".join(rng.choices(letters, k=size)) for _ in range(n))
+    gone = [prose(51), prose(51, size=2), prose(51, "äöüßéñ", 9), prose(700, "漢字仮名交文章中国語", 1).replace(" ", "")]
+    stays = prose(50, size=12)
+    texts = [f"{prose(9)} {p} {prose(30)}" for p in [*gone, stays] for _ in range(2)]
+    texts[1] = texts[1].replace(" ", "\n ")
+    want = [" ".join(t.split()).replace(p, "").split() for t, p in zip(texts, [p for p in [*gone, ""] for _ in range(2)], strict=True)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate([*texts, None, ""])], "doc_id long, text string, lang string")
+    left = corpus_pipeline.cut_repeated_passages(spark, docs.withColumn("n_chars", F.length("text")), "")
+    got = {r.doc_id: r for r in left.collect()}
+    assert [got[i].text.split() for i in range(len(texts))] == want
+    assert (got[len(texts)].text, got[len(texts) + 1].text) == (None, "")
+    assert all(r.n_chars == len(r.text) for r in got.values() if r.text)
+
+
+def test_passages_equal_brute_force(spark):
+    rng = random.Random(7)
+    shared = [rng.choices("abcdé", k=40) for _ in range(3)]
+    texts = [[*rng.choices("abcdé", k=20), *rng.choice(shared)[rng.randint(0, 20) :], *rng.choices("abcdé", k=20)] for _ in range(40)]
+    texts += [["z"] * 30, texts[0], []]
+    places: dict[tuple[str, ...], int] = {}
+    windows = [[tuple(t[i : i + 9]) for i in range(len(t) - 8)] for t in texts]
+    for w in (w for own in windows for w in own):
+        places[w] = places.get(w, 0) + 1
+    gone = [{i + k for i, w in enumerate(own) if places[w] > 1 for k in range(9)} for own in windows]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.text.split() for r in repeated_text.documents_without_repeats(docs, 9).collect()}
+    assert got == {i: [w for k, w in enumerate(t) if k not in gone[i]] for i, t in enumerate(texts)}
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(100, n) for n in range(101, 150)] + [(7, 7)]
     roots = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
