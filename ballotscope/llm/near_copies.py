@@ -98,19 +98,21 @@ def near_copy_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int
 
 
 def without_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents with the smallest id of each group of near copies; rows that repeat an id stay once.
+    """One row of each group of near copies: the one with the smallest id, null last.
 
-    Texts are matched against the ids to leave out, which are few, and so are
-    not shuffled while these fit a broadcast.
+    Rows are told apart by id and text, so other texts under the same id, or
+    without one, stay. Texts are matched against the rows to leave out, which
+    are few, and so are not shuffled while these fit a broadcast.
     """
-    groups = snapshot(near_copy_groups(docs, words, max_bits))
-    ids = groups.groupBy(F.col("doc_id").alias("_id")).agg(
-        F.count("*").alias("n"), F.max(~F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("copy")
-    )
-    special = broadcast_if_small(snapshot(ids.where("copy or n > 1")))
-    same = F.col("doc_id").eqNullSafe(F.col("_id"))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("doc_id", "text").alias("digest"))
+    groups = near_copy_groups(docs.select(row.alias("doc_id"), "text"), words, max_bits)
+    copy = ~F.col("doc_id").eqNullSafe(F.col("component_id"))
+    rows = groups.groupBy("doc_id", copy.alias("copy")).agg(F.count("*").alias("n")).where("copy or n > 1")
+    special = broadcast_if_small(snapshot(rows.select(F.col("doc_id.doc_id").alias("_id"), F.col("doc_id.digest").alias("_digest"), "copy")))
+    same = (F.xxhash64("doc_id", "text") == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id"))
     once = docs.join(special, same, "left_anti")
-    return once.unionByName(docs.join(special.where("not copy"), same, "left_semi").dropDuplicates(["doc_id"]))
+    alike = docs.join(special.where("not copy"), same, "left_semi").withColumn("_digest", F.xxhash64("doc_id", "text"))
+    return once.unionByName(alike.dropDuplicates(["doc_id", "_digest"]).drop("_digest"))
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

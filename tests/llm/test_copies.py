@@ -109,3 +109,11 @@ def test_near_copies_of_odd_rows(spark):
     assert groups == {(5, 3), (3, 3), (9, 8), (8, 8), (1, 1)}
     assert sorted(r.doc_id for r in near_copies.without_near_copies(docs).collect()) == [1, 3, 8]
     assert near_copies.near_copy_groups(docs.limit(0)).count() == 0
+
+
+def test_other_texts_under_a_copys_id_stay(spark):
+    a, b, c, d = "one two three four", "red green blue white", "north south east west", "spring summer autumn winter"
+    rows = [(1, a), (2, a), (2, b), (None, a), (None, c), (None, d), (None, d), (7, c), (7, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in near_copies.without_near_copies(docs).collect()]
+    assert sorted(left, key=str) == sorted([(1, a), (2, b), (7, c), (None, d), (7, None)], key=str)
