@@ -2,7 +2,7 @@
 
 A fingerprint sums up the word shingles of a text in 64 bits. Two fingerprints
 within d bits of each other agree up to one bit in at least one of d // 2 + 1
-segments. Each distinct fingerprint therefore enters one table per segment
+segments, of which there are two at least. Each distinct fingerprint therefore enters one table per segment
 under that segment's bits, looks up all keys within one bit of its own, and
 every match is verified over all 64 bits. Copies of one text share a
 fingerprint and enter once, however many they are.
@@ -64,13 +64,13 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     Of two keys that differ in one bit, only the one lacking it looks the
     other up, which halves the balls without losing a pair.
     """
-    segments = max_bits // 2 + 1
+    segments = max(max_bits // 2 + 1, 2)
     width = -(-64 // segments)
     entries, probes = [], []
     for s in range(segments):
         bits = min(width, 64 - s * width)
-        key = F.shiftrightunsigned("f", s * width).bitwiseAND(F.lit((1 << bits) - 1 if bits < 64 else -1))
-        near = [F.when(key.bitwiseAND(F.lit(1 << i)) == 0, key.bitwiseOR(F.lit(1 << i))) for i in range(min(bits, 63))]
+        key = F.shiftrightunsigned("f", s * width).bitwiseAND(F.lit((1 << bits) - 1))
+        near = [F.when(key.bitwiseAND(F.lit(1 << i)) == 0, key.bitwiseOR(F.lit(1 << i))) for i in range(bits)]
         entries.append(F.struct(F.lit(s).alias("s"), key.alias("k")))
         probes.append(F.struct(F.lit(s).alias("s"), F.array_compact(F.array(key, *near)).alias("ball")))
     table = prints.select("f", F.explode(F.array(*entries)).alias("t"))

@@ -102,6 +102,13 @@ def test_linked_fingerprints_lose_no_pair(spark):
     assert got == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= 3}
 
 
+def test_fingerprints_one_bit_apart_are_linked(spark):
+    prints = [5, *(5 ^ (1 << b) for b in range(63)), 5 - (1 << 63)]
+    got = {tuple(r) for r in near_copies.linked_fingerprints(spark.createDataFrame([(p,) for p in prints], "f long"), 1).collect()}
+    assert got == {(min(5, p), max(5, p)) for p in prints[1:]}
+    assert near_copies.linked_fingerprints(spark.createDataFrame([(5,), (4,)], "f long"), 0).count() == 0
+
+
 def test_near_copies_of_odd_rows(spark):
     rows = [(5, "One two three four"), (3, "one  two three\nfour"), (9, None), (8, " "), (1, "two words"), (1, "two words")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
