@@ -75,12 +75,14 @@ def mix_cuts(sized: DataFrame, targets: DataFrame) -> DataFrame:
     source_size and target. In the last, partial epoch documents below
     ``cut_key`` are taken whole and the one at it gives ``cut_size`` words.
     """
+    # Rounded before it is split, so that a target just below whole epochs gives them all.
+    words = F.round("target").cast("long")
     budgets = targets.withColumns(
         {
-            "epochs": F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0)),
+            "epochs": F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(F.lit(0)),
             "buckets": F.ceil(F.sqrt("documents")),
         }
-    ).withColumn("rest", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long"))
+    ).withColumn("rest", words - F.col("epochs") * F.col("source_size"))
     budgets = broadcast_if_small(budgets).alias("b")
     rows = (
         sized.alias("s")

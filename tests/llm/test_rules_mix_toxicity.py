@@ -45,6 +45,15 @@ def test_mix_meets_every_target(spark):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_target_just_below_an_epoch_gives_the_whole_source(spark):
+    rows = [(i, source, "w " * size) for i, (source, size) in enumerate([("a", 4), ("a", 3), ("b", 5), ("b", 3)])]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    # Of 15 words, a's share is 6.6 of its 7 and b's 8.4 of its 8.
+    mixed = mixing.mixed_documents(docs, weights=(6.6, 8.4))
+    taken = mixed.groupBy("source").agg(F.sum(mixing.word_count(F.col("text"))).alias("n")).collect()
+    assert {r.source: r.n for r in taken} == {"a": 7, "b": 8}
+
+
 @settings(max_examples=200, deadline=None)
 @given(scores=st.lists(st.integers(-5, 5), max_size=30))
 def test_maximal_segments(scores):
