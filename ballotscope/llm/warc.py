@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from ballotscope.llm.common import read_table
 from ballotscope.sources.storage import checkpoint_dir, snapshot
 
-VERSION = b"WARC/1.1\r\n"
+NAME = b"WARC/1.1"
+VERSION = NAME + b"\r\n"
 END = "\r\n\r\n"
 #: Longest block of one record; longer ones are segmented.
 SEGMENT_BYTES = 16 * 1024
@@ -44,8 +45,11 @@ def sha1_base32(data: Column) -> Column:
 
 
 def chunked(payload: bytes, size: int = CHUNK_BYTES) -> bytes:
-    """A payload in chunked transfer framing, never with a record's first line in one piece."""
-    cuts = {*range(0, len(payload), size), *(m.start() + 4 for m in re.finditer(re.escape(VERSION), payload)), len(payload)}
+    """A payload in chunked transfer framing, never with a record's first line in one piece.
+
+    The line end does not count: the framing or the next record may add it.
+    """
+    cuts = {*range(0, len(payload), size), *(m.start() + 4 for m in re.finditer(re.escape(NAME), payload)), len(payload)}
     ends = sorted(cuts)
     parts = [b"%x\r\n%b\r\n" % (b - a, payload[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
     return b"".join(parts) + b"0\r\n\r\n"

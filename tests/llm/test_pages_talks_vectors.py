@@ -28,6 +28,14 @@ def test_archives_are_a_round_trip(spark, scratch_dir):
     assert digest == base64.b32encode(hashlib.sha1(payloads[6]).digest()).decode()
 
 
+def test_pages_that_end_like_a_record_starts(spark, scratch_dir):
+    sign = b"\r\n\r\nWARC/1.1"
+    payloads = {1: b"page" + sign, 2: b"x" * (warc.CHUNK_BYTES - len(sign)) + sign + b"rest", 3: sign * 200}
+    pages = spark.createDataFrame([(k, "http://a/", v) for k, v in payloads.items()], "page_id long, url string, payload binary")
+    warc.write_archives(pages, f"{scratch_dir}/a", segment=1000)
+    assert sorted((r.page_id, bytes(r.payload)) for r in warc.read_archives(spark, f"{scratch_dir}/a").collect()) == [*payloads.items()]
+
+
 def test_pages_without_an_id(spark, scratch_dir):
     pages = spark.createDataFrame([(None, None, b"a"), (3, None, b"b"), (None, None, b"b")], "page_id long, url string, payload binary")
     warc.write_archives(pages, f"{scratch_dir}/a")
