@@ -82,3 +82,16 @@ def test_neighbours_against_brute_force(spark):
     assert hits >= 95
     assert got[got.query_id == 60].sort_values("rank").vec_id.tolist() == [50, 51, 52, 53, 54]
     assert vector_search.nearest_vectors(table.where("vec_id >= 1000"), F.lit(True)).count() == 0
+
+
+def test_neighbours_with_more_lists_than_probes(spark):
+    rng = np.random.default_rng(2)
+    rows = rng.standard_normal((4000, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = vector_search.nearest_vectors(table, F.col("vec_id") % 20 == 0).toPandas()
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    scores = unit[::20] @ unit.T
+    scores[np.arange(200), np.arange(0, 4000, 20)] = -2
+    best = np.argsort(-scores, axis=1)[:, :5]
+    hits = sum(len({*own} & {*got[got.query_id == 20 * q].vec_id}) for q, own in enumerate(best))
+    assert hits >= 0.9 * best.size
