@@ -9,7 +9,8 @@ query's k-th best distance that a hypothesis test rejects them. Those that
 remain are scored exactly on their original values.
 
 Long lists are split into blocks of bounded size, and a query visits each
-block, so neither a crowded region nor a common vector fills one task.
+block, so neither a crowded region nor a common vector fills one task. Many
+queries are dealt over parts, each of which scans the blocks for itself.
 """
 
 from __future__ import annotations
@@ -93,6 +94,20 @@ def scan(query: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
     return alive
 
 
+def search_groups(index: DataFrame, block: Column, probes: Column) -> tuple[DataFrame, DataFrame]:
+    """Stored vectors and queries of ``index`` (vec_id, embedding, list, asks) by list, block and part.
+
+    A part has about ``BLOCK_ROWS`` queries at most, and all stored vectors.
+    """
+    queries = index.where("asks")
+    parts = queries.count() // BLOCK_ROWS + 1
+    every = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    stored = index.select("list", block.alias("block"), every.alias("part"), "vec_id", "embedding")
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+    asked = queries.select("vec_id", "embedding", part.alias("part"), F.explode(probes).alias("p"))
+    return stored, asked.select("p.*", "part", "vec_id", "embedding")
+
+
 def nearest_vectors(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS) -> DataFrame:
     """The ``k`` nearest rows found for each row of ``vectors`` (vec_id, embedding) that ``queries`` selects.
 
@@ -137,8 +152,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS) ->
 
     sizes_of = F.array(*[F.lit(int(b)) for b in blocks]) if blocks.max() > 1 else None
     block = F.lit(0) if sizes_of is None else F.pmod(F.xxhash64("vec_id"), F.get(sizes_of, F.col("list"))).cast("int")
-    stored = index.select("list", block.alias("block"), "vec_id", "embedding").groupBy("list", "block")
-    asked = index.where("asks").select("vec_id", "embedding", F.explode(probed("embedding")).alias("p")).select("p.*", "vec_id", "embedding")
+    stored, asked = (side.groupBy("list", "block", "part") for side in search_groups(index, block, probed("embedding")))
     turn = rotation(dimensions)
 
     def search(rows: pa.Table, asks: pa.Table) -> pa.Table:
@@ -155,7 +169,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS) ->
         columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [np.array([], t) for t in ("i8", "i8", "f8")]
         return pa.table(dict(zip(["query_id", "vec_id", "score"], columns, strict=True)))
 
-    hits = stored.cogroup(asked.groupBy("list", "block")).applyInArrow(search, schema)
+    hits = stored.cogroup(asked).applyInArrow(search, schema)
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

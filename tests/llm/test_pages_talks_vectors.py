@@ -95,3 +95,14 @@ def test_neighbours_with_more_lists_than_probes(spark):
     best = np.argsort(-scores, axis=1)[:, :5]
     hits = sum(len({*own} & {*got[got.query_id == 20 * q].vec_id}) for q, own in enumerate(best))
     assert hits >= 0.9 * best.size
+
+
+def test_queries_of_a_list_are_dealt_over_parts(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 20)
+    index = spark.range(300).selectExpr("id vec_id", "array(1d) embedding", "0 list", "id % 2 = 0 asks")
+    probes = F.array(F.struct(F.lit(0).alias("list"), F.lit(0).alias("block")))
+    stored, asked = vector_search.search_groups(index, F.lit(0), probes)
+    keys = ["list", "block", "part"]
+    assert max(r["count"] for r in asked.groupBy(keys).count().collect()) <= 40
+    met = stored.select(*keys, F.col("vec_id").alias("v")).join(asked.select(*keys, F.col("vec_id").alias("q")), keys)
+    assert met.count() == met.select("v", "q").distinct().count() == 300 * 150
