@@ -181,3 +181,18 @@ def late_arrivals(ballots: DataFrame, late_after_days: int = LATE_AFTER_DAYS) ->
             F.max("_lag").cast("int").alias("MaxLagDays"),
         )
     )
+
+
+def quarantine_reasons() -> Column:
+    """Why a ballot row must not reach the reports, in alphabetical order; empty for an accepted row.
+
+    Such a row would be lost without notice (no election, status or voter id)
+    or could switch the detected election (received after it was loaded).
+    """
+    reasons = {
+        "future_receipt": F.to_date("BALLOT_RECEIPT_DATE") > F.to_date("LOADED_AT"),
+        "no_election": F.col("ELECTION_NAME").isNull(),
+        "no_status": F.col("BALLOT_STATUS").isNull(),
+        "no_voter_id": F.col("IDENTIFICATION_NUMBER").isNull(),
+    }
+    return F.array_compact(F.array(*[F.when(applies, F.lit(name)) for name, applies in reasons.items()]))

@@ -650,6 +650,68 @@ SELECT d.D AS SnapshotDate, coalesce(p.TotalMatchedVoters, 0) AS TotalMatchedVot
 FROM days d LEFT JOIN per_day p ON p.D = d.D
 ORDER BY SnapshotDate"""
 
+# Brute force: every voter's best ballot after every load, then the runs over which it stays the same.
+_VERSION = "BALLOT_STATUS, BALLOT_RECEIPT_DATE, ONGOING, LOCALITY_NAME, PRECINCT_NAME, CONG_CODE_VALUE"
+MORNINGS_CTE = f"""{KEPT_CTE},
+loads AS (SELECT DISTINCT CAST(LOADED_AT AS DATE) AS D FROM live),
+mornings AS (
+    SELECT *, ({_VERSION}) AS version FROM (
+        SELECT d.D, l.*, {_RANK} AS StatusRank FROM loads d JOIN live l ON CAST(l.LOADED_AT AS DATE) <= d.D
+        WHERE l.IDENTIFICATION_NUMBER IS NOT NULL
+    ) so_far
+    QUALIFY row_number() OVER (PARTITION BY D, IDENTIFICATION_NUMBER ORDER BY {_BEST_ORDER}, LOADED_AT) = 1
+)"""
+
+BALLOT_HISTORY_SQL = f"""WITH {MORNINGS_CTE},
+begun AS (
+    SELECT * FROM mornings
+    QUALIFY version IS DISTINCT FROM lag(version) OVER (PARTITION BY IDENTIFICATION_NUMBER ORDER BY D)
+)
+SELECT IDENTIFICATION_NUMBER, {_VERSION}, D AS ValidFrom,
+       lead(D) OVER (PARTITION BY IDENTIFICATION_NUMBER ORDER BY D) AS ValidTo
+FROM begun"""
+
+MORNING_CHANGES_SQL = f"""WITH {MORNINGS_CTE},
+states AS (
+    SELECT D, IDENTIFICATION_NUMBER,
+        CASE WHEN BALLOT_RECEIPT_DATE IS NOT NULL AND StatusRank = 3 THEN 'InPerson'
+             WHEN BALLOT_RECEIPT_DATE IS NOT NULL AND StatusRank IN (1, 2) THEN 'Mail'
+             WHEN BALLOT_RECEIPT_DATE IS NULL AND {_fold('ONGOING')} = 'true' THEN 'Outstanding'
+             ELSE 'Other' END AS ToState
+    FROM mornings
+),
+moves AS (
+    SELECT *, coalesce(lag(ToState) OVER (PARTITION BY IDENTIFICATION_NUMBER ORDER BY D), 'None') AS FromState FROM states
+)
+SELECT D AS LoadDate, FromState, ToState, count(*) AS Voters
+FROM moves WHERE FromState <> ToState GROUP BY ALL"""
+
+QUARANTINE_BALLOTS_SQL = """SELECT *, list_filter([
+    CASE WHEN CAST(BALLOT_RECEIPT_DATE AS DATE) > CAST(LOADED_AT AS DATE) THEN 'future_receipt' END,
+    CASE WHEN ELECTION_NAME IS NULL THEN 'no_election' END,
+    CASE WHEN BALLOT_STATUS IS NULL THEN 'no_status' END,
+    CASE WHEN IDENTIFICATION_NUMBER IS NULL THEN 'no_voter_id' END], lambda r: r IS NOT NULL) AS Reasons
+FROM ballots WHERE len(Reasons) > 0"""
+
+PARTICIPATION_HISTORY_SQL = f"""WITH {KEPT_CTE},
+{PRIOR_CTE}
+SELECT {_district('CD')} AS CD,
+    CASE WHEN StateFileID IN (SELECT IDENTIFICATION_NUMBER FROM best WHERE IDENTIFICATION_NUMBER IS NOT NULL
+                              AND BALLOT_RECEIPT_DATE IS NOT NULL AND StatusRank <= 3) THEN 'Returned'
+         WHEN StateFileID IN (SELECT IDENTIFICATION_NUMBER FROM best WHERE IDENTIFICATION_NUMBER IS NOT NULL
+                              AND BALLOT_RECEIPT_DATE IS NULL AND {_fold('ONGOING')} = 'true') THEN 'Outstanding'
+         ELSE 'None' END AS Now,
+    CASE WHEN StateFileID IN (SELECT IDENTIFICATION_NUMBER FROM history_base WHERE starts_with(lower(ABSENTEE), 'true'))
+         THEN 'Early'
+         WHEN StateFileID IN (SELECT IDENTIFICATION_NUMBER FROM history_base) THEN 'Other' ELSE 'None' END AS Base,
+    CASE WHEN StateFileID IN (SELECT IDENTIFICATION_NUMBER FROM history_extra WHERE starts_with(lower(ABSENTEE), 'true'))
+         THEN 'Early'
+         WHEN StateFileID IN (SELECT IDENTIFICATION_NUMBER FROM history_extra) THEN 'Other' ELSE 'None' END AS Extra,
+    CASE WHEN StateFileID IN (SELECT IDENTIFICATION_NUMBER FROM prior_best WHERE IDENTIFICATION_NUMBER IS NOT NULL)
+         THEN 'Early' ELSE 'None' END AS Same,
+    count(*) AS Voters
+FROM voters GROUP BY ALL"""
+
 # Jobs whose SQL statement is stated here, by job name.
 STATEMENTS = {
     "load_inputs": LOAD_INPUTS_SQL,
@@ -711,6 +773,10 @@ STATEMENTS = {
     "refresh_reports": REFRESH_REPORTS_SQL,
     "backfill_daily_summaries": BACKFILL_DAILY_SUMMARIES_SQL,
     "incremental_best_ballot": BEST_BALLOT_SQL,
+    "ballot_history": BALLOT_HISTORY_SQL,
+    "morning_changes": MORNING_CHANGES_SQL,
+    "quarantine_ballots": QUARANTINE_BALLOTS_SQL,
+    "participation_history": PARTICIPATION_HISTORY_SQL,
     "turnout_by_district_lean": TURNOUT_BY_DISTRICT_LEAN_SQL,
     "outstanding_chase_precincts": OUTSTANDING_CHASE_PRECINCTS_SQL,
 }

@@ -4,10 +4,13 @@ A part is a morning's load or a batch of a stream. It is compared with the
 stored ballots of its own voters only, and what it changes is written as a
 folder of its own:
 
-    <folder>/<part>/   Sign 1: a ballot now kept, Sign -1: the one it replaces
+    <folder>/<part>/          Sign 1: a ballot now kept, Sign -1: the one it replaces
+    <folder>/merged/<part>/   the kept ballots of the parts up to this one, from the last merge on
 
-Nothing written earlier is written again. A ballot enters only if it beats the
-voter's stored one, so the table is the best row per voter over all parts.
+A ballot enters only if it beats the voter's stored one, so the table is the
+best row per voter over all parts, and the ballots that were kept at some time
+are its history. Small parts are merged now and then, each row once, so that
+few folders have to be read however many loads have come.
 Spark commits a part by writing its ``_SUCCESS`` file last. A restart goes on
 after the last committed part, so none is skipped or applied twice, and
 applying a part again writes the same changes.
@@ -31,6 +34,10 @@ CHANGES = T.StructType(
 )
 
 
+#: So many parts are merged into one folder.
+MERGED_PARTS = 16
+
+
 class BestBallotTable:
     """A stored best-ballot table under ``folder``; ``parts`` names what it has taken in, in order."""
 
@@ -38,6 +45,7 @@ class BestBallotTable:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.parts = committed_subfolders(spark, self.folder)
+        self.merged = committed_subfolders(spark, f"{self.folder}/merged")
 
     def changes(self, *parts: str) -> DataFrame:
         """The signed changes that ``parts`` made."""
@@ -45,18 +53,31 @@ class BestBallotTable:
             return self.spark.createDataFrame([], CHANGES)
         return self.spark.read.schema(CHANGES).parquet(*[f"{self.folder}/{p}" for p in parts])
 
-    def _kept_rows(self, parts: list[str]) -> DataFrame:
-        """Ballots that were kept at some time; a voter's best one is the current one."""
-        return self.changes(*parts).where("Sign = 1").select(*schemas.BALLOTS.names)
+    def _unmerged(self, parts: list[str]) -> list[str]:
+        """The last of ``parts``, behind all that a merge has taken in."""
+        return [p for p in parts if not any(p <= m <= parts[-1] for m in self.merged)]
+
+    def kept_rows(self, parts: list[str] | None = None) -> DataFrame:
+        """Ballots that were kept at some time, by the first ``parts`` or by all; a voter's best one is the current one."""
+        parts = self.parts if parts is None else parts
+        merged = [f"merged/{m}" for m in self.merged if parts and m <= parts[-1]]
+        return self.changes(*merged, *self._unmerged(parts)).where("Sign = 1").select(*schemas.BALLOTS.names)
 
     def current(self) -> DataFrame:
         """One row per voter over all parts."""
-        return B.best_ballot(self._kept_rows(self.parts))
+        return B.best_ballot(self.kept_rows())
+
+    def _merge(self) -> None:
+        small = self._unmerged(self.parts)
+        if len(small) >= MERGED_PARTS:
+            rows = self.changes(*small).where("Sign = 1").repartition(VOTER_ID)
+            rows.write.mode("overwrite").parquet(f"{self.folder}/merged/{small[-1]}")
+            self.merged = sorted({*self.merged, small[-1]})
 
     def apply(self, part: str, rows: DataFrame) -> None:
         """Merge live ballot rows into the table as ``part``, whose name sorts after the earlier ones."""
         new = B.best_ballot(rows.select(*schemas.BALLOTS.names))
-        stored = self._kept_rows([p for p in self.parts if p < part])
+        stored = self.kept_rows([p for p in self.parts if p < part])
         voters = new.select(F.col(VOTER_ID).alias("_id"))
         old = B.best_ballot(stored.join(voters, F.col(VOTER_ID).eqNullSafe(F.col("_id")), "left_semi"))
         both = new.withColumn("Sign", F.lit(1)).unionByName(old.withColumn("Sign", F.lit(-1)))
@@ -67,6 +88,7 @@ class BestBallotTable:
         changed = ranked.where((F.col("Sign") == 1) == F.col("_first")).drop("_first")
         changed.write.mode("overwrite").parquet(f"{self.folder}/{part}")
         self.parts = sorted({*self.parts, part})
+        self._merge()
 
 
 def load_name(load_date: dt.date) -> str:
@@ -89,11 +111,11 @@ def rows_of_load(live: DataFrame, load_date: dt.date) -> DataFrame:
     return live.where((loaded >= _midnight(load_date)) & (loaded < _midnight(load_date + dt.timedelta(days=1))))
 
 
-def catch_up(table: BestBallotTable, live: DataFrame) -> DataFrame:
+def catch_up(table: BestBallotTable, live: DataFrame) -> BestBallotTable:
     """Apply every load after the last applied one, in date order, and return the table."""
     if table.parts:
         last = dt.date.fromisoformat(table.parts[-1].removeprefix("load-"))
         live = live.where(F.col("LOADED_AT") >= _midnight(last + dt.timedelta(days=1)))
     for day in load_dates(live):
         table.apply(load_name(day), rows_of_load(live, day))
-    return table.current()
+    return table

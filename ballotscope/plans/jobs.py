@@ -18,6 +18,7 @@ from ballotscope.functions import rules as R
 from ballotscope.operators import ballots as B
 from ballotscope.operators import cohorts as C
 from ballotscope.operators import geography as G
+from ballotscope.operators import history as H
 from ballotscope.operators import issues as I
 from ballotscope.operators import snapshots as SN
 from ballotscope.operators import trend as T
@@ -26,8 +27,9 @@ from ballotscope.operators import voters as V
 from ballotscope.plans import incremental as INC
 from ballotscope.plans import publish as P
 from ballotscope.plans.run import SOURCE, ReportRun, most_common_county
-from ballotscope.sources.sinks import read_records, write_records
-from ballotscope.sources.storage import dataset_folder, folder_name
+from ballotscope.sources.schemas import BALLOTS
+from ballotscope.sources.sinks import read_records, replacing, write_records
+from ballotscope.sources.storage import dataset_folder, folder_name, snapshot
 from ballotscope.sources.tables import Inputs, input_row_counts
 
 
@@ -389,6 +391,19 @@ def returns_by_age_band(spark: SparkSession, data_dir: str, as_of: dt.date | Non
     return C.returns_by_age_band(members, run.inputs.table("voter_births"), years)
 
 
+def participation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered voters per district by how they took part in this and three past cycles."""
+    run = _run(spark, data_dir)
+    c = run.cycle
+    return H.participation_history(
+        run.best,
+        run.comparison_or_empty(c.base_source, "history_base"),
+        run.comparison_or_empty(c.extra_source, "history_extra"),
+        C.prior_returned(run.comparison_or_empty(c.same_source, "ballots_prior")),
+        run.inputs.voters,
+    )
+
+
 # -- publishing -------------------------------------------------------------------------
 
 
@@ -462,13 +477,57 @@ def write_report_records(spark: SparkSession, data_dir: str, folder: str | None
     precincts = G.order_cells(_precincts(run))
     path = f"{_folder(spark, data_dir, folder)}/precinct_records"
     write_records(precincts, path)
-    return read_records(spark, path, precincts.schema)
+    # Stored apart, so that the result outlives the next report in this folder.
+    return snapshot(read_records(spark, path, precincts.schema))
 
 
-def incremental_best_ballot(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Bring the stored best-ballot table up to date, one morning load at a time, and return it."""
+# -- the stored ballot table ---------------------------------------------------------------
+
+
+def _ballot_table(spark: SparkSession, data_dir: str, folder: str | None) -> INC.BestBallotTable:
+    """The stored best-ballot table, brought up to date one morning load at a time."""
     run = _run(spark, data_dir)
     # Each election has a table of its own, so a change of the active one starts afresh.
     root = folder or dataset_folder(spark, data_dir, "best_ballot_table")
-    table = INC.BestBallotTable(spark, f"{root}/{folder_name(run.election)}")
-    return INC.catch_up(table, run.live)
+    return INC.catch_up(INC.BestBallotTable(spark, f"{root}/{folder_name(run.election)}"), run.live)
+
+
+def incremental_best_ballot(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Bring the stored best-ballot table up to date and return it."""
+    return _ballot_table(spark, data_dir, folder).current()
+
+
+def ballot_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every version of each voter's counting ballot with its dates, from the stored table brought up to date."""
+    return H.ballot_versions(_ballot_table(spark, data_dir, folder).kept_rows())
+
+
+def morning_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Voters whose ballot changed state with each morning's load, from the stored table brought up to date."""
+    return H.morning_changes(_ballot_table(spark, data_dir, folder).kept_rows())
+
+
+def quarantine_ballots(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Split the ballot list into an accepted and a quarantined table, and return the latter with its reasons.
+
+    One reading writes both tables, and they are replaced together. The
+    accepted one can take the ballot list's place in later jobs.
+    """
+    path = f"{folder or dataset_folder(spark, data_dir, 'screened_ballots')}/ballots"
+    reasons = B.quarantine_reasons()
+    screened = Inputs(spark, data_dir).ballots.withColumn("Reasons", reasons)
+    with replacing(spark, path) as staged:
+        kind = F.when(F.size("Reasons") > 0, F.lit("quarantined")).otherwise(F.lit("accepted"))
+        screened.withColumn("kind", kind).write.mode("overwrite").partitionBy("kind").parquet(staged)
+    return snapshot(_screened(spark, path).where("kind = 'quarantined'").select(*BALLOTS.names, "Reasons"))
+
+
+def _screened(spark: SparkSession, path: str) -> DataFrame:
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in BALLOTS)
+    return spark.read.schema(f"{schema}, Reasons array<string>, kind string").parquet(path)
+
+
+def accepted_ballots(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The accepted ballot rows of the last screening."""
+    path = f"{folder or dataset_folder(spark, data_dir, 'screened_ballots')}/ballots"
+    return _screened(spark, path).where("kind = 'accepted'").select(*BALLOTS.names)

@@ -22,7 +22,6 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ballotscope.operators import cohorts as C
 from ballotscope.operators import geography as G
@@ -42,30 +41,24 @@ RACE_REPORT = "race"
 
 @dataclass
 class Published:
-    """What one run wrote: report name to folder, and the race step's error if it failed."""
+    """What one run wrote: each report's folder and number of records, and the race step's error if it failed."""
 
     folder: str
     paths: dict[str, str] = field(default_factory=dict)
+    records: dict[str, int] = field(default_factory=dict)
     race_error: str | None = None
 
     def path(self, report: str) -> str:
         return f"{self.folder.rstrip('/')}/{report}"
 
     def record_counts(self, spark) -> DataFrame:
-        """One row per written report: Report and its number of records, read back from storage."""
-        parts = [
-            spark.read.text(path).agg(F.count(F.lit(1)).alias("Records")).select(F.lit(name).alias("Report"), "Records")
-            for name, path in self.paths.items()
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        """One row per written report: Report and its number of records, as counted while writing."""
+        return spark.createDataFrame(list(self.records.items()), "Report string, Records long")
 
 
 def _write(published: Published, report: str, df: DataFrame, keep_nulls: bool = True) -> None:
     path = published.path(report)
-    write_records(df, path, keep_nulls)
+    published.records[report] = write_records(df, path, keep_nulls)
     published.paths[report] = path
 
 

@@ -85,6 +85,28 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hadoop_path, True)
 
 
+def swap_folders(spark: SparkSession, new: str, current: str) -> None:
+    """Let the folders ``new`` and ``current`` change places; ``current`` may be absent.
+
+    A failed step is undone, so ``current`` is never lost.
+    """
+    (source, fs), (target, _) = _fs(spark, new), _fs(spark, current)
+    aside = target.suffix(f".aside-{uuid.uuid4()}")
+    replaces = fs.exists(target)
+    if replaces and not fs.rename(target, aside):
+        raise OSError(f"cannot move {current} aside")
+    try:
+        moved = fs.rename(source, target)
+    except Exception:
+        moved = False
+    if not moved:
+        if replaces:
+            fs.rename(aside, target)
+        raise OSError(f"cannot move {new} to {current}")
+    if replaces:
+        fs.rename(aside, source)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

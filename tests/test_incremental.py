@@ -43,7 +43,7 @@ def test_restart_resumes_after_last_applied_load(spark, tmp_path):
     first.apply(INC.load_name(d0), INC.rows_of_load(live, d0))
     resumed = INC.BestBallotTable(spark, folder)
     assert resumed.parts == [INC.load_name(d0)]
-    out = INC.catch_up(resumed, live)
+    out = INC.catch_up(resumed, live).current()
     assert_same_rows(spark_rows(out), spark_rows(B.best_ballot(live)))
 
 
