@@ -7,13 +7,15 @@ folder of its own:
     <folder>/<part>/          Sign 1: a ballot now kept, Sign -1: the one it replaces
     <folder>/merged/<part>/   the kept ballots of the parts up to this one, from the last merge on
 
-A ballot enters only if it beats the voter's stored one, so the table is the
-best row per voter over all parts, and the ballots that were kept at some time
-are its history. Small parts are merged now and then, each row once, so that
-few folders have to be read however many loads have come.
+A ballot enters only if it beats all that its voter had before its load date, so
+the table is the best row per voter over all parts, and the ballots that were
+kept at some time are its history. A backlog of loads is taken in together; the
+ballots that counted in between are kept as if the loads had come one by one.
+Small parts are merged now and then, each row once, so that few folders have to
+be read however many loads have come.
+
 Spark commits a part by writing its ``_SUCCESS`` file last. A restart goes on
-after the last committed part, so none is skipped or applied twice, and
-applying a part again writes the same changes.
+after the last committed part, so none is skipped or applied twice.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ CHANGES = T.StructType(
 
 #: So many parts are merged into one folder.
 MERGED_PARTS = 16
+#: Loads of a backlog taken in together.
+LOADS_AT_ONCE = 32
 
 
 class BestBallotTable:
@@ -53,46 +57,59 @@ class BestBallotTable:
             return self.spark.createDataFrame([], CHANGES)
         return self.spark.read.schema(CHANGES).parquet(*[f"{self.folder}/{p}" for p in parts])
 
-    def _unmerged(self, parts: list[str]) -> list[str]:
-        """The last of ``parts``, behind all that a merge has taken in."""
-        return [p for p in parts if not any(p <= m <= parts[-1] for m in self.merged)]
+    def _unmerged(self) -> list[str]:
+        """The parts behind the last merge."""
+        return [p for p in self.parts if not self.merged or p > self.merged[-1]]
 
-    def kept_rows(self, parts: list[str] | None = None) -> DataFrame:
-        """Ballots that were kept at some time, by the first ``parts`` or by all; a voter's best one is the current one."""
-        parts = self.parts if parts is None else parts
-        merged = [f"merged/{m}" for m in self.merged if parts and m <= parts[-1]]
-        return self.changes(*merged, *self._unmerged(parts)).where("Sign = 1").select(*schemas.BALLOTS.names)
+    def kept_rows(self) -> DataFrame:
+        """Ballots that were kept at some time; a voter's best one is the current one."""
+        kept = self.changes(*[f"merged/{m}" for m in self.merged], *self._unmerged()).where("Sign = 1")
+        return kept.select(*schemas.BALLOTS.names)
 
     def current(self) -> DataFrame:
         """One row per voter over all parts."""
         return B.best_ballot(self.kept_rows())
 
     def _merge(self) -> None:
-        small = self._unmerged(self.parts)
+        small = self._unmerged()
         if len(small) >= MERGED_PARTS:
             rows = self.changes(*small).where("Sign = 1").repartition(VOTER_ID)
             rows.write.mode("overwrite").parquet(f"{self.folder}/merged/{small[-1]}")
-            self.merged = sorted({*self.merged, small[-1]})
+            self.merged.append(small[-1])
 
     def apply(self, part: str, rows: DataFrame) -> None:
-        """Merge live ballot rows into the table as ``part``, whose name sorts after the earlier ones."""
-        new = B.best_ballot(rows.select(*schemas.BALLOTS.names))
-        stored = self.kept_rows([p for p in self.parts if p < part])
-        voters = new.select(F.col(VOTER_ID).alias("_id"))
-        old = B.best_ballot(stored.join(voters, F.col(VOTER_ID).eqNullSafe(F.col("_id")), "left_semi"))
-        both = new.withColumn("Sign", F.lit(1)).unionByName(old.withColumn("Sign", F.lit(-1)))
+        """Merge live ballot rows into the table as ``part``, whose name sorts after the earlier ones.
+
+        A part that does not has been taken in before, and changes nothing.
+        """
+        if self.parts and part <= self.parts[-1]:
+            return
+        ranked = B.with_status_rank(rows.select(*schemas.BALLOTS.names)).withColumn("_day", F.to_date("LOADED_AT"))
+        order = B.best_order(ranked.columns)
+        # Of each load only a voter's best ballot can ever count.
+        of_load = Window.partitionBy(VOTER_ID, "_day").orderBy(*order)
+        new = ranked.withColumn("_place", F.row_number().over(of_load)).where("_place = 1").withColumn("Sign", F.lit(1))
+        voters = new.select(F.col(VOTER_ID).alias("_id")).distinct()
+        old = B.best_ballot(self.kept_rows().join(voters, F.col(VOTER_ID).eqNullSafe(F.col("_id")), "left_semi"))
+        both = new.drop("_place").unionByName(old.withColumns({"_day": F.to_date("LOADED_AT"), "Sign": F.lit(-1)}))
+
         # Of equal rows the stored one comes first and stays.
-        order = Window.partitionBy(VOTER_ID).orderBy(*B.best_order(both.columns), "Sign")
-        ranked = both.withColumn("_first", F.row_number().over(order) == 1)
-        # A new ballot enters when it comes first; a stored one leaves when it does not.
-        changed = ranked.where((F.col("Sign") == 1) == F.col("_first")).drop("_first")
+        voter = Window.partitionBy(VOTER_ID)
+        placed = both.withColumn("_place", F.row_number().over(voter.orderBy(*order, "Sign")))
+        arrival = voter.orderBy("Sign", "_day")
+        before = F.min("_place").over(arrival.rowsBetween(Window.unboundedPreceding, -1))
+        kept = placed.withColumn("_before", before).where("_before IS NULL OR _place < _before")
+        # A new ballot enters, and each one that a later ballot replaced leaves.
+        replaced = F.lead("Sign").over(arrival).isNotNull()
+        signs = F.array_compact(F.array(F.when(F.col("Sign") == 1, 1), F.when(replaced, -1)))
+        changed = kept.withColumn("_signs", signs).select(*schemas.BALLOTS.names, "StatusRank", F.explode("_signs").alias("Sign"))
         changed.write.mode("overwrite").parquet(f"{self.folder}/{part}")
-        self.parts = sorted({*self.parts, part})
+        self.parts.append(part)
         self._merge()
 
 
 def load_name(load_date: dt.date) -> str:
-    """The part that holds one morning's load."""
+    """The part that ends with one morning's load."""
     return f"load-{load_date.isoformat()}"
 
 
@@ -106,9 +123,10 @@ def _midnight(day: dt.date):
     return F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
 
 
-def rows_of_load(live: DataFrame, load_date: dt.date) -> DataFrame:
+def rows_of_loads(live: DataFrame, first: dt.date, last: dt.date | None = None) -> DataFrame:
+    """The rows loaded from ``first`` to ``last``, or on ``first`` alone."""
     loaded = F.col("LOADED_AT")
-    return live.where((loaded >= _midnight(load_date)) & (loaded < _midnight(load_date + dt.timedelta(days=1))))
+    return live.where((loaded >= _midnight(first)) & (loaded < _midnight((last or first) + dt.timedelta(days=1))))
 
 
 def catch_up(table: BestBallotTable, live: DataFrame) -> BestBallotTable:
@@ -116,6 +134,7 @@ def catch_up(table: BestBallotTable, live: DataFrame) -> BestBallotTable:
     if table.parts:
         last = dt.date.fromisoformat(table.parts[-1].removeprefix("load-"))
         live = live.where(F.col("LOADED_AT") >= _midnight(last + dt.timedelta(days=1)))
-    for day in load_dates(live):
-        table.apply(load_name(day), rows_of_load(live, day))
+    days = load_dates(live)
+    for some in (days[i : i + LOADS_AT_ONCE] for i in range(0, len(days), LOADS_AT_ONCE)):
+        table.apply(load_name(some[-1]), rows_of_loads(live, some[0], some[-1]))
     return table

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from ballotscope.operators import ballots as B
+from ballotscope.operators import history as H
 from ballotscope.plans import incremental as INC
 from compare import assert_same_rows, spark_rows
 from fixture_tables import BALLOTS, TABLES, write_tables
@@ -29,7 +31,7 @@ def test_each_load_leaves_the_best_of_rows_so_far(spark, tmp_path):
     live = _live(spark, rows)
     table = INC.BestBallotTable(spark, str(tmp_path / "t"))
     for d in INC.load_dates(live):
-        table.apply(INC.load_name(d), INC.rows_of_load(live, d))
+        table.apply(INC.load_name(d), INC.rows_of_loads(live, d))
         so_far = live.where(live["LOADED_AT"] < dt.datetime.combine(d + dt.timedelta(days=1), dt.time()))
         assert_same_rows(spark_rows(table.current()), spark_rows(B.best_ballot(so_far)))
 
@@ -40,7 +42,7 @@ def test_restart_resumes_after_last_applied_load(spark, tmp_path):
     folder = str(tmp_path / "t")
     first = INC.BestBallotTable(spark, folder)
     d0 = INC.load_dates(live)[0]
-    first.apply(INC.load_name(d0), INC.rows_of_load(live, d0))
+    first.apply(INC.load_name(d0), INC.rows_of_loads(live, d0))
     resumed = INC.BestBallotTable(spark, folder)
     assert resumed.parts == [INC.load_name(d0)]
     out = INC.catch_up(resumed, live).current()
@@ -53,7 +55,7 @@ def test_reapplying_a_load_changes_nothing(spark, tmp_path):
     INC.catch_up(table, live)
     before = spark_rows(table.current())
     last = INC.load_dates(live)[-1]
-    table.apply(INC.load_name(last), INC.rows_of_load(live, last))
+    table.apply(INC.load_name(last), INC.rows_of_loads(live, last))
     assert_same_rows(spark_rows(table.current()), before)
 
 
@@ -71,6 +73,34 @@ def test_a_load_writes_only_what_it_changes(spark, tmp_path):
     assert got == {1: "Marked", -1: "Issued"}
 
 
+def test_a_backlog_leaves_the_history_of_single_loads(spark, tmp_path, monkeypatch):
+    rng = random.Random(3)
+    # Made-up ballots of a few voters over a dozen mornings, repeats included.
+    rows = [
+        (rng.choice([None, 1, 2, 3, 4]), "General", rng.choice(["Issued", "Unmarked", "Marked", "On Machine"]), *BALLOTS[0][3:4],
+         rng.choice(["True", "False"]), *BALLOTS[0][5:8], dt.datetime(2026, 9, 1, 5) + dt.timedelta(days=rng.randint(0, 11)))
+        for _ in range(120)
+    ]
+    live = _live(spark, rows)
+    found = []
+    for at_once, merged in ((1, 3), (32, 16)):
+        monkeypatch.setattr(INC, "LOADS_AT_ONCE", at_once)
+        monkeypatch.setattr(INC, "MERGED_PARTS", merged)
+        table = INC.catch_up(INC.BestBallotTable(spark, str(tmp_path / f"t{at_once}")), live)
+        assert bool(table.merged) == (at_once == 1)
+        assert INC.BestBallotTable(spark, table.folder).merged == table.merged
+        assert_same_rows(spark_rows(table.current()), spark_rows(B.best_ballot(live)))
+        found.append(spark_rows(H.ballot_versions(table.kept_rows())))
+        signs = table.changes(*table.parts).groupBy("IDENTIFICATION_NUMBER").agg(F.sum("Sign")).collect()
+        assert {r[1] for r in signs} == {1}
+    assert_same_rows(*found)
+    day = dt.date(2026, 9, 7)
+    so_far = B.best_ballot(live.where((live["LOADED_AT"] < dt.datetime(2026, 9, 8)) & live["IDENTIFICATION_NUMBER"].isNotNull()))
+    columns = ["IDENTIFICATION_NUMBER", *H.VERSION_COLUMNS]
+    as_of = H.ballots_as_of(H.ballot_versions(table.kept_rows()), day)
+    assert_same_rows(spark_rows(as_of.select(*columns)), spark_rows(so_far.select(*columns)))
+
+
 def test_job_on_fixture_tables(spark, tmp_path):
     from ballotscope.plans import jobs
 

@@ -14,7 +14,8 @@ from ballotscope.operators.cycles import UnconfiguredElectionError
 from ballotscope.plans import jobs
 from ballotscope.plans import publish as P
 from ballotscope.plans.run import ReportRun
-from ballotscope.sources import schemas
+from ballotscope.sources import schemas, storage
+from ballotscope.sources.sinks import PREVIOUS, write_records
 from ballotscope.sources.storage import checkpoint_dir
 from ballotscope.sources.tables import MissingInputError
 from fixture_tables import AS_OF, TABLES, write_tables
@@ -88,6 +89,55 @@ def test_failed_race_write_keeps_previous_report(spark, edge_dir, tmp_path, monk
     assert "storage is full" in published.race_error and _records(f"{out}/race") == before
 
 
+def test_results_outlive_the_next_report(spark, edge_dir, tmp_path):
+    out = str(tmp_path / "out")
+    listed = jobs.refresh_reports(spark, edge_dir, folder=out, as_of=AS_OF)
+    written = jobs.write_report_records(spark, edge_dir, folder=out)
+    for _ in range(2):
+        jobs.daily_trend_report(spark, edge_dir, folder=out, as_of=AS_OF)
+        jobs.write_report_records(spark, edge_dir, folder=out)
+    assert dict(map(tuple, listed.collect()))["daily"] == 2
+    assert written.count() == 5
+
+
+def test_failure_of_the_last_step_keeps_the_report(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "report")
+    assert write_records(spark.range(3), path) == 3
+    really = storage._fs
+
+    def failing(spark, folder):
+        found, fs = really(spark, folder)
+
+        class Storage:
+            """A store that cannot move the finished report into its place."""
+
+            exists = fs.exists
+
+            def rename(self, source, target):
+                return not str(source).endswith(PREVIOUS) and fs.rename(source, target)
+
+        return found, Storage()
+
+    monkeypatch.setattr(storage, "_fs", failing)
+    with pytest.raises(OSError, match="cannot move"):
+        write_records(spark.range(7), path)
+    assert len(_records(path)) == 3
+    monkeypatch.undo()
+    assert write_records(spark.range(9), path) == 9
+    assert len(_records(path)) == 9
+
+
+def test_both_ballot_tables_are_replaced_together(spark, edge_dir, tmp_path):
+    ballots = [*TABLES["ballots"], *[(None, *TABLES["ballots"][0][1:])] * 2]
+    out = str(tmp_path / "out")
+    for rows, quarantined in ((ballots, 3), (TABLES["ballots"], 1), (TABLES["ballots"][:1], 0)):
+        folder = write_tables(spark, str(tmp_path / f"in{len(rows)}"), dict(TABLES) | {"ballots": rows})
+        aside = jobs.quarantine_ballots(spark, folder, folder=out)
+        assert aside.count() == quarantined
+        both = jobs.accepted_ballots(spark, folder, folder=out).unionByName(aside.drop("Reasons"))
+        assert sorted(map(str, both.collect())) == sorted(map(str, spark.createDataFrame(rows, schemas.BALLOTS).collect()))
+
+
 def test_refresh_leaves_no_voter_rows(spark, edge_dir, tmp_path):
     P.refresh(ReportRun(spark, edge_dir, as_of=AS_OF), str(tmp_path / "out"))
     root = checkpoint_dir(spark).removeprefix("file:")
