@@ -193,7 +193,8 @@ def repeated_runs(docs: DataFrame, length: int, reach: int, encode: Callable[[st
     """Runs [a, b) of starts of repeated strings in the encoded texts of ``docs`` (doc, text)."""
     spark = docs.sparkSession
     folder = f"{checkpoint_dir(spark)}/anchors-{uuid.uuid4()}"
-    found = F.arrow_udf(find_anchors(length, reach, encode), ANCHOR)("text")
+    # Otherwise the optimizer repeats the function in a filter on its result.
+    found = F.arrow_udf(find_anchors(length, reach, encode), ANCHOR).asNondeterministic()("text")
     docs.select("doc", found.alias("found")).select("doc", F.inline("found")).write.parquet(folder)
     places = spark.read.parquet(folder)
     cores = places.groupBy("core").agg(F.count("*").alias("n"), F.min("context").alias("low"), F.max("context").alias("high"))
