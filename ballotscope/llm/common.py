@@ -13,6 +13,9 @@ from ballotscope.sources.tables import table_path
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WORD = re.compile(WORD_PATTERN)
 
+#: Letters of Thai to Lao, Burmese, Khmer, kana and Han, which are written without spaces.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff"
+
 #: Tables of at most this many rows may be broadcast; they stay within a few MB.
 BROADCAST_ROWS = 50_000
 

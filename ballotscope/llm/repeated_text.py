@@ -36,7 +36,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotscope.llm.common import read_table
+from ballotscope.llm.common import UNSPACED, read_table
 from ballotscope.llm.suffix_array import repeated_starts
 from ballotscope.sources.storage import checkpoint_dir, remove_own_folder, snapshot
 
@@ -54,11 +54,8 @@ TEXTS_AT_ONCE = 500
 PASSAGE_WORDS = 51
 #: Bytes that stand for a word.
 CODE_BYTES = 5
-#: Thai to Lao, Burmese, Khmer, kana and Han: written without spaces.
-UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff"
-LETTER = rf"[^\x20\x09-\x0D{UNSPACED}]"
-#: Each letter of an unspaced script counts as a word, and so does each one of a run too long for a word.
-PASSAGE_WORD = re.compile(rf"[{UNSPACED}]|(?<!{LETTER}){LETTER}{{1,40}}(?!{LETTER})|{LETTER}")
+#: A word, or a letter of an unspaced script; a link or a code is one word, however long.
+PASSAGE_WORD = re.compile(rf"[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]+")
 ANCHOR = "array<struct<core:bigint,context:bigint,a:int,b:int,q:int>>"
 
 

@@ -72,6 +72,21 @@ def test_passages_of_more_than_fifty_words_go(spark):
     assert all(r.n_chars == len(r.text) for r in got.values() if r.text)
 
 
+def test_repeated_links_stay(spark):
+    link = "https://example.org/" + "a1b2c3d4e5" * 9
+    rows = [(i, f"page {i} see {link} and {w}") for i, w in enumerate(("one", "two"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, repeated_text.documents_without_repeats(docs).collect())) == rows
+
+
+def test_anchors_are_found_once(spark, monkeypatch):
+    plans = []
+    write = type(spark.range(1).write).parquet
+    monkeypatch.setattr(type(spark.range(1).write), "parquet", lambda self, path: (plans.append(self._df._jdf.queryExecution().executedPlan().toString()), write(self, path))[1])
+    repeated_text.documents_without_repeats(spark.createDataFrame([(1, "a text")], "doc_id long, text string")).collect()
+    assert [p.count("ArrowEvalPython") for p in plans] == [1]
+
+
 def test_passages_equal_brute_force(spark):
     rng = random.Random(7)
     shared = [rng.choices("abcdé", k=40) for _ in range(3)]
