@@ -108,11 +108,14 @@ def without_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: i
     groups = near_copy_groups(docs.select(row.alias("doc_id"), "text"), words, max_bits)
     copy = ~F.col("doc_id").eqNullSafe(F.col("component_id"))
     rows = groups.groupBy("doc_id", copy.alias("copy")).agg(F.count("*").alias("n")).where("copy or n > 1")
-    special = broadcast_if_small(snapshot(rows.select(F.col("doc_id.doc_id").alias("_id"), F.col("doc_id.digest").alias("_digest"), "copy")))
-    same = (F.xxhash64("doc_id", "text") == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id"))
-    once = docs.join(special, same, "left_anti")
-    alike = docs.join(special.where("not copy"), same, "left_semi").withColumn("_digest", F.xxhash64("doc_id", "text"))
-    return once.unionByName(alike.dropDuplicates(["doc_id", "_digest"]).drop("_digest"))
+    special = broadcast_if_small(snapshot(rows.select("doc_id.doc_id", "doc_id.digest", "copy"))).alias("s")
+    # The rows' own columns, whatever their names, stand apart from the key.
+    whole = F.struct(*[F.col(f"`{n}`") for n in docs.columns]).alias("row")
+    keyed = docs.select(whole, "doc_id", F.xxhash64("doc_id", "text").alias("digest")).alias("d")
+    same = (F.col("d.digest") == F.col("s.digest")) & F.col("d.doc_id").eqNullSafe(F.col("s.doc_id"))
+    once = keyed.join(special, same, "left_anti")
+    alike = keyed.join(special.where("not copy"), same, "left_semi").dropDuplicates(["doc_id", "digest"])
+    return once.unionByName(alike).select(*[F.col(f"row.`{n}`") for n in docs.columns])
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -133,6 +134,22 @@ def test_near_copies_of_odd_rows(spark):
     assert near_copies.near_copy_groups(docs.limit(0)).count() == 0
 
 
+def test_fingerprint_equals_a_bit_by_bit_count():
+    text = "The cat sat ON the mat the cat sat on É " * 3
+    words = "".join(c.lower() if c.isascii() else c for c in text).split()
+    hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 3]), 42) for i in range(len(words) - 2)]
+    want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    assert near_copies.simhash(text) & (2**64 - 1) == want
+
+
+def test_near_copies_keep_columns_of_any_name(spark):
+    names = ["doc_id", "text", "_id", "_digest", "digest", "copy", "row", "f", "a.b"]
+    docs = spark.createDataFrame([(i, "one two three four", *"abcdefg") for i in (2, 1)], names)
+    left = near_copies.without_near_copies(docs)
+    assert left.columns == names
+    assert [tuple(r) for r in left.collect()] == [(1, "one two three four", *"abcdefg")]
+
+
 def test_other_texts_under_a_copys_id_stay(spark):
     a, b, c, d = "one two three four", "red green blue white", "north south east west", "spring summer autumn winter"
     rows = [(1, a), (2, a), (2, b), (None, a), (None, c), (None, d), (None, d), (7, c), (7, None), (8, "")]
