@@ -117,8 +117,8 @@ def mix_sources(
     """The cut of every source of ``sized`` (source, size, key), one row per source.
 
     A null source is a source of its own. Empty documents take no budget. An
-    empty table gives no rows. Rows with equal keys (a repeated id) are taken
-    or left together, so a source may miss its budget by one document.
+    empty table gives no rows. Rows with equal keys (the same id and text) are
+    taken or left together, so a source may miss its budget by these rows.
     """
     sources = snapshot(
         cyclic_weights(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents")), weights)
@@ -139,10 +139,10 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHT_CYCLE,
 
     Keeps the columns of ``docs``; it needs doc_id, source and text.
     """
-    size, key = word_count(F.col("text")), random_key(F.col("doc_id"))
+    size, key = word_count(F.col("text")), random_key(F.col("doc_id"), F.col("text"))
     sized = snapshot(docs.select("source", size.alias("size"), key.alias("key")))
     cuts = broadcast_if_small(mix_sources(sized, weights, max_epochs)).alias("c")
-    key = random_key(F.col("d.doc_id"))
+    key = random_key(F.col("d.doc_id"), F.col("d.text"))
     whole = F.array_repeat(F.lit(True), F.col("c.epochs").cast("int") + F.when(key < F.col("c.cut_key"), 1).otherwise(0))
     at_cut = (key == F.col("c.cut_key")) & (F.col("c.cut_size") > 0)
     copies = F.when(at_cut, F.concat(whole, F.array(F.lit(False)))).otherwise(whole)
@@ -159,7 +159,7 @@ def documents_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix of all sources takes."""
     docs = read_table(spark, data_dir, "documents")
     sized = snapshot(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), random_key(F.col("doc_id")).alias("key"))
+        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), random_key(F.col("doc_id"), F.col("text")).alias("key"))
     )
     cuts = broadcast_if_small(mix_sources(sized)).alias("c")
     return (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 from hypothesis import given, settings
@@ -45,6 +46,41 @@ def test_mix_meets_every_target(spark):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_meet_the_target_too(spark):
+    rows = [(None, "a", f"{i} " * 30) for i in range(300)] + [(i, "b", "w " * 10) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = mixing.mixed_documents(docs)
+    taken = mixed.groupBy("source").agg(F.sum(mixing.word_count(F.col("text"))).alias("n")).collect()
+    # Of 15,000 words the sources get five parts and two.
+    assert {r.source: r.n for r in taken} == {"a": round(15_000 * 5 / 7), "b": round(15_000 * 2 / 7)}
+
+
+def test_targets_equal_a_plain_reckoning(spark):
+    sizes = {"a": 10, "b": 4000, "c": 300, "d": 7, "e": 5000, None: 90}
+    weights = dict(zip(sizes, mixing.WEIGHT_CYCLE * 2, strict=True))
+    want, free = dict.fromkeys(sizes, 0.0), set(sizes)
+    while True:
+        left = sum(sizes.values()) - sum(want[s] for s in sizes if s not in free)
+        want |= {s: left * weights[s] / sum(weights[f] for f in free) for s in free}
+        full = {s for s in free if want[s] > 3 * sizes[s]}
+        if not full:
+            break
+        want |= {s: 3.0 * sizes[s] for s in full}
+        free -= full
+    table = spark.createDataFrame([(s, n, 1) for s, n in sizes.items()], "source string, source_size long, documents long")
+    got = {r.source: r.target for r in mixing.source_targets(mixing.cyclic_weights(table)).collect()}
+    assert got.keys() == want.keys() and all(abs(got[s] - want[s]) < 1e-6 for s in want)
+
+
+def test_measures_equal_a_plain_count():
+    text = "a b\n\n a b\na b\n \nc# <d|> é\x0b*\x85x\n\n"
+    words = [w for w in re.split("[\x20\x09-\x0D]+", text) if w]
+    lines = [line for line in text.split("\n") if line.strip(" \t\n\x0b\x0c\r")]
+    repeats = sum(line in lines[:i] for i, line in enumerate(lines))
+    want = (len(words), sum(map(len, words)), sum(text.count(c) for c in "#*$%&|<>"), repeats)
+    assert host_rules.measure(text)[:4] == want and repeats == 1
+
+
 def test_target_just_below_an_epoch_gives_the_whole_source(spark):
     rows = [(i, source, "w " * size) for i, (source, size) in enumerate([("a", 4), ("a", 3), ("b", 5), ("b", 3)])]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
