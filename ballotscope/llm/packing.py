@@ -13,6 +13,7 @@ whose lengths are powers of two, so no padding is left at all.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -30,19 +31,30 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 #: How byte-level BPE vocabularies of this family split a text before merging.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Longer runs of white space are more than the faster library's splitting rule can take.
+LONGEST_SPACE = 10_000
+LONG_SPACE = re.compile(rf"\s{{{LONGEST_SPACE}}}")
 
 
 @lru_cache(maxsize=2)
 def byte_level_encoder(path: str) -> Callable[[str], np.ndarray]:
     """text -> ids of a byte-level BPE file; special strings in a text get their special ids."""
     import tiktoken
+    from tokenizers import Tokenizer
 
     spec = load_json(path)
     byte = {s: b for b, s in enumerate(BYTE_SYMBOLS)}
     special = special_ids(spec)
     ranks = {bytes(byte[c] for c in piece): i for piece, i in spec["model"]["vocab"].items() if piece not in special}
     encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+    slower = lru_cache(maxsize=1)(lambda: Tokenizer.from_file(path))
+
+    def encode(text: str) -> np.ndarray:
+        if len(text) > LONGEST_SPACE and LONG_SPACE.search(text):
+            return np.array(slower().encode(text, add_special_tokens=False).ids, "u4")
+        return encoding.encode_to_numpy(text, allowed_special="all")
+
+    return encode
 
 
 def token_stream(docs: DataFrame, path: str, end_id: int = END_ID) -> DataFrame:

@@ -45,6 +45,13 @@ def test_packing_is_a_round_trip(spark):
         assert one.offset.tolist() == [0, *one.length.cumsum()[:-1]]
 
 
+def test_long_white_space_packs_like_in_the_library():
+    path = tokenizer_path("byte_bpe_50k.json")
+    library, encode = Tokenizer.from_file(path), packing.byte_level_encoder(path)
+    for text in ("a" + " " * 1_000_000 + "b", "\n" * 1_000_000, "x" + " \n" * 4_999 + "y", " " * 9_999 + "<|endoftext|>"):
+        assert encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table_packs_to_nothing(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json")).count() == 0
