@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotscope.llm.common import read_table
+from ballotscope.llm.common import UNSPACED, read_table
 from ballotscope.sources.storage import snapshot
 
 #: The model is fitted on at most so many labelled documents, drawn by a hash of their id.
@@ -39,10 +39,12 @@ LEAST_DOCUMENTS = 3
 #: A passage is significant when a clean text would hold its like with at most this chance.
 SIGNIFICANCE = 0.05
 TOXIC_SCORE = 0.7
-REMEMBERED = 1_000_000
+#: Words whose scores a worker remembers; beyond it the memory starts anew.
+REMEMBERED = 250_000
 
 COUNTS = ("n", "toxic", "first_n", "first_toxic")
-LETTERS = re.compile(r"[^\W\d_]+")
+#: A word, or a letter of a script without spaces.
+LETTERS = re.compile(rf"[{UNSPACED}]|[^\W\d_{UNSPACED}]+")
 RESULT = "struct<score:double,passages:array<struct<start:int,stop:int,surprise:double>>>"
 
 
@@ -220,7 +222,10 @@ def fit_toxicity(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> To
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
-    """Score of a text and its significant toxic passages as character spans, the worst first."""
+    """Score of a text and its significant toxic passages as character spans, the worst first.
+
+    A null text counts as empty and has the score of a text without words; equal texts have equal scores.
+    """
 
     @F.arrow_udf(RESULT)
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -115,6 +115,33 @@ def test_toxic_passages_are_found_in_unseen_texts(spark):
     assert "grumblefool" in rows[0][1][got[0].passages[0].start : got[0].passages[0].stop]
 
 
+def test_toxic_words_are_found_anywhere_in_unspaced_text(spark):
+    rng = random.Random(8)
+    plain = lambda n: "".join(rng.choices("山川空海木花鳥風月雨雪石", k=n))
+    # A made-up insult of two letters that clean texts lack.
+    text = lambda toxic, at=200: f"{plain(at)}{'糞犬' * 3 if toxic else ''}{plain(400 - at)}"
+    model = toxicity.fit_toxicity(spark.createDataFrame([(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(600)], "doc_id long, text string, toxic int"))
+    assert all(model.judge(text(True, at))[0] >= toxicity.TOXIC_SCORE for at in (0, 7, 350, 400))
+    assert model.judge(text(False))[0] < toxicity.TOXIC_SCORE
+
+
+def test_maximal_segments_equal_their_definition():
+    rng = random.Random(9)
+    for _ in range(300):
+        scores = [rng.randint(-4, 4) for _ in range(rng.randint(0, 14))]
+
+        def split(a, b):
+            """The best segment, then those of what is left on both sides of it; of equals the shortest, then the first."""
+            best = max(((sum(scores[i:j]), i - j, -i) for i in range(a, b) for j in range(i + 1, b + 1)), default=(0, 0, 0))
+            if best[0] <= 0:
+                return []
+            i, j = -best[2], -best[2] - best[1]
+            return [*split(a, i), (i, j, best[0]), *split(j, b)]
+
+        found = toxicity.maximal_segments(np.array(scores, "f8"))
+        assert sorted(s for *_, s in found) == sorted(s for *_, s in split(0, len(scores)))
+
+
 def test_one_label_alone_gives_its_share(spark):
     labelled = spark.createDataFrame([(i, "some text", 0) for i in range(9)], "doc_id long, text string, toxic int")
     assert toxicity.fit_toxicity(labelled).judge("some text")[0] < 0.1
