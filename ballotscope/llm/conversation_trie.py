@@ -129,7 +129,8 @@ def trie(turns: DataFrame) -> DataFrame:
     paths = snapshot(rows.join(sequences.select(F.col("first").alias("conv_id"), "n", "ends_sha256"), "conv_id"))
     inner = paths.where("not ends").select("a", "b").distinct()
     leaves = sequences.join(inner, ["a", "b"], "left_anti").select(F.col("first").alias("conv_id"), F.lit(1).alias("leaf"))
-    nodes = paths.groupBy("depth", "a", "b").agg(F.min("conv_id").alias("low"))
+    # Stored first, so that the join can split a node that very many sequences pass.
+    nodes = snapshot(paths.groupBy("depth", "a", "b").agg(F.min("conv_id").alias("low")))
 
     path = Window.partitionBy("conv_id").orderBy(F.col("depth").desc())
     below = path.rowsBetween(Window.unboundedPreceding, Window.currentRow)
