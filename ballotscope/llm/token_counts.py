@@ -104,7 +104,11 @@ def word_bpe(path: str) -> WordBpe:
 
 
 def with_token_counts(docs: DataFrame, path: str, name: str = "n_tokens", text: str = "text") -> DataFrame:
-    """Add the tokens of each whole ``text`` as a column; a null text counts as empty."""
+    """Add the tokens of each whole ``text`` as a column, in place of one of that name; a null text counts as empty.
+
+    Counts equal the library's wherever Unicode has assigned all characters;
+    the two take others to be of different kinds.
+    """
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -21,7 +21,7 @@ def word_bpe():
 
 
 @settings(max_examples=200, deadline=None)
-@given(texts=st.lists(st.text(), max_size=6))
+@given(texts=st.lists(st.text(st.characters(exclude_categories=("Cs", "Cn"))), max_size=6))
 def test_counts_equal_the_library(word_bpe, texts):
     ours, library = word_bpe
     texts = texts + ODD
