@@ -11,7 +11,7 @@ statewide summary sums every cell.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotscope.functions import rules as R
@@ -160,6 +160,27 @@ def suppressed_cells(precincts: DataFrame, min_ballots: int) -> DataFrame:
     )
 
 
+# No published precinct row has fewer ballots, unless its whole county has.
+PROTECTED_BALLOTS = 10
+
+
+def protected_precincts(precincts: DataFrame, least: int = PROTECTED_BALLOTS) -> DataFrame:
+    """M15 per precinct, with those of too few ballots merged into one row per county.
+
+    A merged row that still has fewer than ``least`` ballots takes in the next
+    smallest precincts until it has enough, so no single voter can be worked
+    out from the county's total. Windows run over one county's precincts.
+    """
+    whole = precincts.where(F.col("CountyName").isNotNull()).groupBy("CountyName", "PrecinctName").agg(*_sums())
+    ballots = F.col("VotedCount") + F.col("OutCount")
+    smallest_first = Window.partitionBy("CountyName").orderBy(ballots, F.col("PrecinctName").asc_nulls_first())
+    before = F.coalesce(F.sum(ballots).over(smallest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    any_small = F.min(ballots).over(Window.partitionBy("CountyName")) < least
+    marked = whole.withColumn("Merged", any_small & ((ballots < least) | (before < least)))
+    name = F.when(~F.col("Merged"), F.col("PrecinctName"))
+    return marked.groupBy("CountyName", name.alias("PrecinctName"), "Merged").agg(F.count("*").alias("Precincts"), *_sums())
+
+
 def statewide_summary(precincts: DataFrame) -> DataFrame:
     """M15 over every cell (NULL keys included, 0 when empty), distinct counties and cell count."""
     return precincts.agg(

@@ -650,6 +650,53 @@ SELECT d.D AS SnapshotDate, coalesce(p.TotalMatchedVoters, 0) AS TotalMatchedVot
 FROM days d LEFT JOIN per_day p ON p.D = d.D
 ORDER BY SnapshotDate"""
 
+UNUSUAL_RETURN_DAYS_SQL = f"""WITH by_county AS ({DAILY_RETURNS_BY_COUNTY_SQL}),
+state AS (SELECT ReturnDate, sum(TotalReturned) AS StateReturned FROM by_county GROUP BY ReturnDate),
+days AS (
+    SELECT c.CountyName, s.ReturnDate, s.StateReturned, CAST(coalesce(b.TotalReturned, 0) AS BIGINT) AS Returned,
+           coalesce(b.TotalReturned, 0) / s.StateReturned AS Share
+    FROM (SELECT DISTINCT CountyName FROM by_county WHERE CountyName IS NOT NULL) c CROSS JOIN state s
+    LEFT JOIN by_county b ON b.CountyName = c.CountyName AND b.ReturnDate = s.ReturnDate
+),
+usual AS (
+    SELECT d.CountyName, d.ReturnDate, median(w.Share) AS UsualShare
+    FROM days d JOIN days w ON w.CountyName = d.CountyName AND d.ReturnDate - w.ReturnDate BETWEEN 1 AND 14
+    GROUP BY ALL HAVING count(*) >= 7
+),
+spread AS (
+    SELECT u.CountyName, u.ReturnDate, u.UsualShare, median(abs(w.Share - u.UsualShare)) AS Spread
+    FROM usual u JOIN days w ON w.CountyName = u.CountyName AND u.ReturnDate - w.ReturnDate BETWEEN 1 AND 14
+    GROUP BY ALL
+)
+SELECT d.CountyName, d.ReturnDate, d.Returned, d.Share, s.UsualShare,
+       coalesce(abs(d.Share - s.UsualShare) > 5 * s.Spread
+                AND abs(d.Returned - s.UsualShare * d.StateReturned) >= 10, false) AS Unusual
+FROM days d LEFT JOIN spread s USING (CountyName, ReturnDate)"""
+
+# The merged precincts are the shortest run of the smallest ones that holds all small ones and ten ballots.
+PROTECTED_PRECINCTS_SQL = f"""WITH {PRECINCTS_CTE},
+whole AS (
+    SELECT CountyName, PrecinctName, {_sums()} FROM precincts WHERE CountyName IS NOT NULL GROUP BY ALL
+),
+placed AS (
+    SELECT *, VotedCount + OutCount AS Ballots,
+           row_number() OVER (PARTITION BY CountyName ORDER BY VotedCount + OutCount, PrecinctName NULLS FIRST) AS place
+    FROM whole
+),
+runs AS (
+    SELECT p.CountyName, p.place, sum(q.Ballots) AS held
+    FROM placed p JOIN placed q ON q.CountyName = p.CountyName AND q.place <= p.place GROUP BY ALL
+),
+cuts AS (
+    SELECT s.CountyName, coalesce(min(r.place) FILTER (r.held >= 10 AND r.place >= s.small), max(r.place)) AS cut
+    FROM (SELECT CountyName, max(place) AS small FROM placed WHERE Ballots < 10 GROUP BY CountyName) s
+    JOIN runs r ON r.CountyName = s.CountyName GROUP BY s.CountyName
+)
+SELECT p.CountyName, CASE WHEN coalesce(place <= cut, false) THEN NULL ELSE PrecinctName END AS PrecinctName,
+       coalesce(place <= cut, false) AS Merged, count(*) AS Precincts, {_sums()}
+FROM placed p LEFT JOIN cuts c ON c.CountyName = p.CountyName
+GROUP BY 1, 2, 3"""
+
 # Brute force: every voter's best ballot after every load, then the runs over which it stays the same.
 _VERSION = "BALLOT_STATUS, BALLOT_RECEIPT_DATE, ONGOING, LOCALITY_NAME, PRECINCT_NAME, CONG_CODE_VALUE"
 MORNINGS_CTE = f"""{KEPT_CTE},
@@ -773,6 +820,8 @@ STATEMENTS = {
     "refresh_reports": REFRESH_REPORTS_SQL,
     "backfill_daily_summaries": BACKFILL_DAILY_SUMMARIES_SQL,
     "incremental_best_ballot": BEST_BALLOT_SQL,
+    "unusual_return_days": UNUSUAL_RETURN_DAYS_SQL,
+    "protected_precincts": PROTECTED_PRECINCTS_SQL,
     "ballot_history": BALLOT_HISTORY_SQL,
     "morning_changes": MORNING_CHANGES_SQL,
     "quarantine_ballots": QUARANTINE_BALLOTS_SQL,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ballotscope.functions import rules as R
 from ballotscope.operators import ballots as B
 from ballotscope.operators import cohorts as C
+from ballotscope.operators import forecast as FC
 from ballotscope.operators import geography as G
 from ballotscope.operators import history as H
 from ballotscope.operators import issues as I
@@ -285,6 +286,28 @@ def daily_returns_by_district(spark: SparkSession, data_dir: str, as_of: dt.date
     return T.daily_returns_by_district(run.matched, run.cycle.cycle_start, run.as_of)
 
 
+def unusual_return_days(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Days on which a county's returns stray from its usual share of the state's."""
+    run = _run(spark, data_dir, as_of=as_of)
+    return FC.unusual_return_days(snapshot(T.daily_returns_by_county(run.cells, run.cycle.cycle_start, run.as_of)))
+
+
+# Forecasts are made so many days before election day.
+FORECAST_DAYS = (28, 21, 14, 7)
+
+
+def forecast_final_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final returns per county, forecast in the four weeks before election day, beside what came in."""
+    run = _run(spark, data_dir)
+    c = run.cycle
+    mornings = [c.election_day - dt.timedelta(days=n) for n in FORECAST_DAYS]
+    prior = C.prior_returned(run.comparison_or_empty(c.same_source, "ballots_prior"))
+    shares = FC.shares_by_same_point(prior, c.election_day, c.same_election_day or c.election_day, mornings)
+    voters, localities = run.inputs.voters, run.inputs.localities
+    returns = snapshot(FC.returns_by_morning(B.with_status_rank(run.live), voters, localities, mornings))
+    return FC.forecast_final_returns(returns, shares, voters, localities)
+
+
 def pace_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative returns of this cycle and the last at equal days before election day."""
     run = _run(spark, data_dir)
@@ -471,6 +494,13 @@ def cohort_document(
     return doc if doc is not None else P.race_document(run)
 
 
+def protected_precincts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish the precinct report without cells that expose single voters, and return it."""
+    report = snapshot(G.protected_precincts(_precincts(_run(spark, data_dir))))
+    write_records(report, f"{_folder(spark, data_dir, folder)}/protected_precincts")
+    return report
+
+
 def write_report_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the precinct report as JSON records and return the folder read back."""
     run = _run(spark, data_dir)
