@@ -56,6 +56,24 @@ def mail_return_times(cells: DataFrame, issues: DataFrame, election: str) -> Dat
     )
 
 
+def mail_return_curve(best: DataFrame, issues: DataFrame, election: str, last_day: dt.date) -> DataFrame:
+    """Share of mail ballots back within each number of days since issue, up to ``last_day``.
+
+    Ballots still out count for as long as they have been watched and no
+    longer, so recent issues don't make returns look slow. Each day's chance
+    to come back is multiplied up over the days, of which the calendar allows few.
+    """
+    received, mail = F.to_date("BALLOT_RECEIPT_DATE"), F.col("StatusRank").isin(*R.MAIL_RANKS)
+    back = F.coalesce(mail & (received <= F.lit(last_day)), F.lit(False))
+    out = (mail & (received > F.lit(last_day))) | ((F.col("StatusRank") != R.IN_PERSON_RANK) & R.is_outstanding())
+    watched = best.withColumns({"Back": back, "End": F.when(back, received).otherwise(F.lit(last_day))}).where(back | out)
+    timed = with_issue_date(watched, issues, election, F.col("End")).where("IssueDate IS NOT NULL")
+    counts = timed.groupBy(F.datediff("End", "IssueDate").alias("Days")).agg(F.count("*").alias("n"), F.count_if("Back").alias("Returned"))
+    at_risk = counts.withColumn("AtRisk", F.sum("n").over(Window.orderBy(F.desc("Days"))))
+    stays = F.product(1 - F.col("Returned") / F.col("AtRisk")).over(Window.orderBy("Days"))
+    return at_risk.select("Days", "AtRisk", "Returned", (1 - stays).alias("ReturnedShare"))
+
+
 def _most_common(value: str) -> Column:
     """The non-NULL ``value`` with the largest count n and that count; ties go to the smallest."""
     return F.min(F.when(F.col(value).isNotNull(), F.struct((-F.col("n")).alias("less"), F.col(value).alias("value"))))

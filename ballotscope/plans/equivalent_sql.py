@@ -673,6 +673,24 @@ SELECT d.CountyName, d.ReturnDate, d.Returned, d.Share, s.UsualShare,
                 AND abs(d.Returned - s.UsualShare * d.StateReturned) >= 10, false) AS Unusual
 FROM days d LEFT JOIN spread s USING (CountyName, ReturnDate)"""
 
+MAIL_RETURN_CURVE_SQL = f"""WITH {KEPT_CTE},
+watched AS (
+    SELECT *, StatusRank <= 2 AND CAST(BALLOT_RECEIPT_DATE AS DATE) < {AS_OF_SQL} AS Back,
+           CASE WHEN Back THEN CAST(BALLOT_RECEIPT_DATE AS DATE) ELSE {AS_OF_SQL} - 1 END AS EndDay
+    FROM best
+    WHERE (StatusRank <= 2 AND BALLOT_RECEIPT_DATE IS NOT NULL)
+       OR (StatusRank <> 3 AND BALLOT_RECEIPT_DATE IS NULL AND {_fold('ONGOING')} = 'true')
+),
+timed AS (
+    SELECT coalesce(w.Back, false) AS Back, CAST(w.EndDay - (
+        SELECT max(i.ISSUE_DATE) FROM ballot_issues i JOIN active a ON i.ELECTION_NAME = a.ElectionName
+        WHERE i.IDENTIFICATION_NUMBER = w.IDENTIFICATION_NUMBER AND i.ISSUE_DATE <= w.EndDay) AS INTEGER) AS Days
+    FROM watched w
+),
+counts AS (SELECT Days, count(*) AS n, count(*) FILTER (Back) AS Returned FROM timed WHERE Days IS NOT NULL GROUP BY Days),
+at_risk AS (SELECT Days, CAST(sum(n) OVER (ORDER BY Days DESC) AS BIGINT) AS AtRisk, Returned FROM counts)
+SELECT *, 1 - product(1 - Returned / AtRisk) OVER (ORDER BY Days) AS ReturnedShare FROM at_risk"""
+
 # The merged precincts are the shortest run of the smallest ones that holds all small ones and ten ballots.
 PROTECTED_PRECINCTS_SQL = f"""WITH {PRECINCTS_CTE},
 whole AS (
@@ -821,6 +839,7 @@ STATEMENTS = {
     "backfill_daily_summaries": BACKFILL_DAILY_SUMMARIES_SQL,
     "incremental_best_ballot": BEST_BALLOT_SQL,
     "unusual_return_days": UNUSUAL_RETURN_DAYS_SQL,
+    "mail_return_curve": MAIL_RETURN_CURVE_SQL,
     "protected_precincts": PROTECTED_PRECINCTS_SQL,
     "ballot_history": BALLOT_HISTORY_SQL,
     "morning_changes": MORNING_CHANGES_SQL,

@@ -252,6 +252,12 @@ def mail_return_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.mail_return_times(run.cells, run.inputs.table("ballot_issues"), run.election)
 
 
+def mail_return_curve(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Share of mail ballots back within each number of days since issue, to time reminders."""
+    run = _run(spark, data_dir, as_of=as_of)
+    return I.mail_return_curve(run.best, run.inputs.table("ballot_issues"), run.election, run.as_of - dt.timedelta(days=1))
+
+
 def precinct_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each precinct's district by most of its ballots, and the ballots that stray from it."""
     return I.precinct_districts(_run(spark, data_dir).cells)

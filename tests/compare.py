@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("ballots", "voters", "localities", "history_base", "history_extra", "ballots_prior", "cycles")
+TABLES = ("ballots", "voters", "localities", "history_base", "history_extra", "ballots_prior", "cycles", "ballot_issues")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

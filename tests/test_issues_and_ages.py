@@ -67,3 +67,22 @@ def test_returns_by_age_band(spark):
         ("EXTRA", "statewide", "Unknown", 1, None),
         ("EXTRA", "statewide", "30-44", 1, 1.0),
     }
+
+
+def test_mail_return_curve(spark):
+    at = lambda n: dt.datetime.combine(DAY + dt.timedelta(days=n), dt.time(9))
+    kept = [
+        (1, 1, at(-3), "False"),  # back after 2 days
+        (2, 2, at(0), "False"),  # back after 5 days
+        (3, 1, at(2), "False"),  # back after the last day, so still out for 5
+        (4, 4, None, "TRUE "),  # still out for 2 days
+        (5, 3, at(-1), "False"),  # in person
+        (6, 5, None, "False"),  # closed
+        (7, 1, at(-9), "False"),  # issued after its receipt
+        (None, 1, at(-3), "False"),
+    ]
+    best = spark.createDataFrame(kept, "IDENTIFICATION_NUMBER long, StatusRank int, BALLOT_RECEIPT_DATE timestamp_ntz, ONGOING string")
+    day = lambda n: DAY - dt.timedelta(days=n)
+    table = issued(spark, (1, "G", day(5)), (1, "G", day(5)), (2, "G", day(5)), (3, "G", day(5)), (4, "G", day(2)), (5, "G", day(1)), (6, "G", day(5)), (7, "G", day(5)), (None, "G", day(5)))
+    got = rows(issues.mail_return_curve(best, table, "G", DAY))
+    assert got == {(2, 4, 1, 0.25), (5, 2, 1, 1 - 0.75 * 0.5)}
