@@ -10,6 +10,8 @@ the same hash partitioning.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,20 @@ BALLOT_COLUMNS = (
     "CONG_CODE_VALUE",
 )
 
+# A kept ballot's own columns, without its election and load time.
+KEPT_COLUMNS = (
+    "IDENTIFICATION_NUMBER",
+    "BALLOT_STATUS",
+    "BALLOT_RECEIPT_DATE",
+    "ONGOING",
+    "LOCALITY_NAME",
+    "PRECINCT_NAME",
+    "CONG_CODE_VALUE",
+    "StatusRank",
+)
+_EPOCH = dt.datetime(1970, 1, 1)
+_TIE_COLUMNS = ("CONG_CODE_VALUE", "LOCALITY_NAME", "PRECINCT_NAME", "ONGOING", "BALLOT_STATUS")
+
 
 class NoElectionError(ValueError):
     """The ballot list names no election."""
@@ -90,6 +106,27 @@ def with_status_rank(df: DataFrame) -> DataFrame:
     return df.withColumn("StatusRank", R.status_rank("BALLOT_STATUS"))
 
 
+def best_key(columns) -> Column:
+    """A struct whose ascending order is the kept-ballot order, with the row's columns after the key.
+
+    ``min`` of it picks a voter's best ballot: most resolved status, latest
+    receipt (undated last), then the tie-breakers ascending with NULLs last,
+    then the earliest load.
+    """
+    received = F.col("BALLOT_RECEIPT_DATE")
+    fields = [
+        F.col("StatusRank").alias("k_rank"),
+        received.isNull().alias("k_undated"),
+        (-F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), received)).alias("k_received"),
+    ]
+    for c in _TIE_COLUMNS:
+        fields += [F.col(c).isNull().alias(f"k_{c}_missing"), F.col(c).alias(f"k_{c}")]
+    if "LOADED_AT" in columns:
+        fields += [F.col("LOADED_AT").isNull().alias("k_loaded_missing"), F.col("LOADED_AT").alias("k_loaded")]
+    fields += [F.col(c).alias(c) for c in KEPT_COLUMNS]
+    return F.struct(*fields)
+
+
 def best_ballot(live: DataFrame) -> DataFrame:
     """One row per voter id (all NULL ids together count as one voter), plus StatusRank.
 
@@ -119,25 +156,22 @@ def outstanding_ballots(best: DataFrame) -> DataFrame:
     )
 
 
-def reissued_ballots(live: DataFrame, best: DataFrame) -> DataFrame:
+def reissued_ballots(live: DataFrame) -> DataFrame:
     """Voters with two or more live records, with the status of the record that counts.
 
-    The per-voter counts are a plain aggregate (partial aggregation before the
-    shuffle); the join to the best ballot is co-partitioned on the voter id.
+    One aggregate per voter gives the counts and the best record, so the list
+    is read and shuffled once.
     """
-    counts = (
-        live.where(F.col("IDENTIFICATION_NUMBER").isNotNull())
+    per_voter = (
+        with_status_rank(live.where(F.col("IDENTIFICATION_NUMBER").isNotNull()))
         .groupBy("IDENTIFICATION_NUMBER")
         .agg(
             F.count(F.lit(1)).alias("LiveRows"),
-            F.count_distinct(R.fold("BALLOT_STATUS")).alias("DistinctStatuses"),
+            F.size(F.collect_set(R.fold("BALLOT_STATUS"))).cast("long").alias("DistinctStatuses"),
+            F.min(best_key(live.columns))["BALLOT_STATUS"].alias("BestStatus"),
         )
-        .where(F.col("LiveRows") >= 2)
-    )
-    chosen = best.select("IDENTIFICATION_NUMBER", F.col("BALLOT_STATUS").alias("BestStatus"))
-    return counts.join(chosen, "IDENTIFICATION_NUMBER", "inner").select(
-        "IDENTIFICATION_NUMBER", "LiveRows", "DistinctStatuses", "BestStatus"
     )
+    return per_voter.where(F.col("LiveRows") >= 2)
 
 
 def stray_district_codes(best: DataFrame) -> DataFrame:

@@ -25,45 +25,12 @@ from pyspark.sql import functions as F
 
 from ballotscope.operators import joins as J
 from ballotscope.operators import voters as V
+from ballotscope.operators.ballots import KEPT_COLUMNS, best_key
 
 # The morning load is complete at this hour; a run on day D sees the rows
 # loaded before D at this hour.
 LOAD_CUTOFF_HOUR = 6
 
-_EPOCH = dt.datetime(1970, 1, 1)
-_TIE_COLUMNS = ("CONG_CODE_VALUE", "LOCALITY_NAME", "PRECINCT_NAME", "ONGOING", "BALLOT_STATUS")
-_PAYLOAD = (
-    "IDENTIFICATION_NUMBER",
-    "BALLOT_STATUS",
-    "BALLOT_RECEIPT_DATE",
-    "ONGOING",
-    "LOCALITY_NAME",
-    "PRECINCT_NAME",
-    "CONG_CODE_VALUE",
-    "StatusRank",
-)
-
-
-def best_key(columns) -> Column:
-    """A struct whose ascending order is the kept-ballot order, with the row's columns after the key.
-
-    ``min`` of it picks a voter's best ballot: most resolved status, latest
-    receipt (undated last), then the tie-breakers ascending with NULLs last,
-    then the earliest load.
-    """
-    received = F.col("BALLOT_RECEIPT_DATE")
-    fields = [
-        F.col("StatusRank").alias("k_rank"),
-        received.isNull().alias("k_undated"),
-        (-F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), received)).alias("k_received"),
-    ]
-    for c in _TIE_COLUMNS:
-        fields += [F.col(c).isNull().alias(f"k_{c}_missing"), F.col(c).alias(f"k_{c}")]
-    if "LOADED_AT" in columns:
-        fields += [F.col("LOADED_AT").isNull().alias("k_loaded_missing"), F.col("LOADED_AT").alias("k_loaded")]
-    fields += [F.col(c).alias(c) for c in _PAYLOAD]
-    return F.struct(*fields)
-
 
 def first_morning(first_day: dt.date, cutoff_hour: int = LOAD_CUTOFF_HOUR) -> Column:
     """The first morning whose run includes the row, never before ``first_day``."""
@@ -83,7 +50,7 @@ def kept_versions(live_ranked: DataFrame, first_day: dt.date, last_day: dt.date)
         F.col("FromDay"),
         F.lead("FromDay").over(so_far).alias("ToDay"),
         F.min("_k").over(running).alias("_k"),
-    ).select("FromDay", "ToDay", *[F.col(f"_k.{c}").alias(c) for c in _PAYLOAD])
+    ).select("FromDay", "ToDay", *[F.col(f"_k.{c}").alias(c) for c in KEPT_COLUMNS])
 
 
 SNAPSHOT_MEASURES = ("TotalMatchedVoters", "VotedCount", "OutCount", "DemVotedCount", "RepVotedCount")

@@ -107,8 +107,7 @@ def outstanding_ballots(spark: SparkSession, data_dir: str, election: str | None
 
 
 def reissued_ballots(spark: SparkSession, data_dir: str, election: str | None = None) -> DataFrame:
-    run = _run(spark, data_dir, election)
-    return B.reissued_ballots(run.live, run.best)
+    return B.reissued_ballots(_run(spark, data_dir, election).live)
 
 
 def stray_district_codes(spark: SparkSession, data_dir: str, election: str | None = None) -> DataFrame:
