@@ -1,4 +1,4 @@
-"""Forecasts of the final number of returned ballots, and days on which a county's returns look wrong."""
+"""Forecasts of returned ballots, final and of the latest days, and days on which a county's returns look wrong."""
 
 from __future__ import annotations
 
@@ -20,6 +20,9 @@ FEWEST_DAYS = 7
 DEVIATIONS = 5
 FEWEST_BALLOTS = 10
 
+# Ballots are taken to be loaded within so many days of their receipt; what comes later is not estimated.
+LONGEST_DELAY = 21
+
 
 def returns_by_morning(live_ranked: DataFrame, voters: DataFrame, localities: DataFrame, mornings: list[dt.date]) -> DataFrame:
     """Returned ballots per county as each of ``mornings`` saw them (AsOf), and in the end (AsOf NULL)."""
@@ -56,6 +59,52 @@ def forecast_final_returns(returns: DataFrame, shares: dict[dt.date, float], vot
     return joined.select("AsOf", "CountyName", "SoFar", (F.col("SoFar") * factor[F.col("AsOf")]).alias("Forecast"), "Final")
 
 
+def returns_by_load(live_ranked: DataFrame, first_day: dt.date) -> DataFrame:
+    """By how much each morning's load (AsOf) changed the returned ballots of each ReceiptDate.
+
+    A voter's ballot counts from the morning it is loaded until a better one
+    replaces it. ``first_day`` takes in everything loaded before. A receipt
+    dated after its own load counts from the morning after the receipt.
+    """
+    received = F.to_date("BALLOT_RECEIPT_DATE")
+    versions = SN.kept_versions(live_ranked, first_day, dt.date.max).where(R.is_returned())
+    moves = F.array(
+        F.struct(F.col("FromDay").alias("day"), F.lit(1).alias("sign")),
+        F.struct(F.col("ToDay").alias("day"), F.lit(-1).alias("sign")),
+    )
+    moved = versions.select(received.alias("ReceiptDate"), F.inline(moves)).where("day is not null")
+    morning = F.greatest("day", F.date_add("ReceiptDate", 1)).alias("AsOf")
+    return moved.groupBy("ReceiptDate", morning).agg(F.sum("sign").alias("n"))
+
+
+def nowcast_daily_returns(loads: DataFrame, first_day: dt.date, mornings: list[dt.date], days: int) -> DataFrame:
+    """Per morning, the returns of each of the last ``days`` days so far, as estimated in full, and in the end.
+
+    How much the returns of a day grow from one morning to the next, by the
+    days since receipt, is taken from all receipt dates since ``first_day``
+    as known on that morning; the growth still to come multiplies the returns
+    so far. No later load enters an estimate. ``loads`` comes from
+    :func:`returns_by_load`; everything after it is bounded by the calendar.
+    """
+    start = min(first_day, min(mornings) - dt.timedelta(days=days))
+    dates = loads.sparkSession.range((max(mornings) - start).days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("ReceiptDate"))
+    grid = dates.select("ReceiptDate", F.explode(F.sequence(F.lit(1), F.lit(LONGEST_DELAY))).alias("Age"))
+    grid = grid.withColumn("AsOf", F.date_add("ReceiptDate", F.col("Age"))).where(F.col("AsOf") <= F.lit(max(mornings)))
+    final = loads.groupBy("ReceiptDate").agg(F.sum("n").alias("Final"))
+    counts = grid.join(loads, ["ReceiptDate", "AsOf"], "left").join(final, "ReceiptDate", "left").fillna(0, ["n", "Final"])
+
+    by_date = Window.partitionBy("ReceiptDate").orderBy("AsOf")
+    so_far = counts.withColumn("SoFar", F.sum("n").over(by_date)).withColumn("Before", F.col("SoFar") - F.col("n"))
+    known = Window.partitionBy("Age").orderBy("AsOf")
+    growth = F.try_divide(F.sum("SoFar").over(known), F.sum("Before").over(known))
+    grown = so_far.withColumn("Growth", F.when(F.col("Age") > 1, growth))
+    older = Window.partitionBy("AsOf").orderBy(F.desc("Age")).rowsBetween(Window.unboundedPreceding, -1)
+    to_come = F.coalesce(F.product("Growth").over(older), F.lit(1.0))
+    estimated = grown.withColumn("Estimate", F.col("SoFar") * to_come)
+    asked = F.col("AsOf").between(min(mornings), max(mornings)) & (F.col("Age") <= days)
+    return estimated.where(asked).select("AsOf", "ReceiptDate", "SoFar", "Estimate", "Final")
+
+
 def _median(values: Column) -> Column:
     """Median of an array of doubles, the mean of the middle two if their number is even."""
     ordered, n = F.sort_array(values), F.size(values)

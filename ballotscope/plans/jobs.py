@@ -21,6 +21,7 @@ from ballotscope.operators import forecast as FC
 from ballotscope.operators import geography as G
 from ballotscope.operators import history as H
 from ballotscope.operators import issues as I
+from ballotscope.operators import periods as PD
 from ballotscope.operators import snapshots as SN
 from ballotscope.operators import trend as T
 from ballotscope.operators import views as VW
@@ -30,7 +31,7 @@ from ballotscope.plans import publish as P
 from ballotscope.plans.run import SOURCE, ReportRun, most_common_county
 from ballotscope.sources.schemas import BALLOTS
 from ballotscope.sources.sinks import read_records, replacing, write_records
-from ballotscope.sources.storage import dataset_folder, folder_name, snapshot
+from ballotscope.sources.storage import committed_subfolders, dataset_folder, folder_name, snapshot
 from ballotscope.sources.tables import Inputs, input_row_counts
 
 
@@ -313,6 +314,20 @@ def forecast_final_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.forecast_final_returns(returns, shares, voters, localities)
 
 
+# The latest days of the series are estimated on each of so many mornings up to election day.
+NOWCAST_MORNINGS = 30
+NOWCAST_DAYS = 7
+
+
+def nowcast_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns of the latest days, corrected on each morning for ballots received but not yet loaded."""
+    run = _run(spark, data_dir)
+    c = run.cycle
+    mornings = [c.election_day - dt.timedelta(days=n) for n in range(NOWCAST_MORNINGS)]
+    loads = snapshot(FC.returns_by_load(B.with_status_rank(run.live), c.cycle_start))
+    return FC.nowcast_daily_returns(loads, c.cycle_start, mornings, NOWCAST_DAYS)
+
+
 def pace_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative returns of this cycle and the last at equal days before election day."""
     run = _run(spark, data_dir)
@@ -542,6 +557,29 @@ def morning_changes(spark: SparkSession, data_dir: str, folder: str | None = Non
     return H.morning_changes(_ballot_table(spark, data_dir, folder).kept_rows())
 
 
+def voters_by_period(
+    spark: SparkSession, data_dir: str, folder: str | None = None, periods: list[tuple[dt.date, dt.date]] | None = None
+) -> DataFrame:
+    """Distinct voters who returned ballots in each month and year, or in ``periods``, per county and statewide.
+
+    Only ballots loaded after the last stored day are read; the rest comes
+    from the stored sketches. A day's load must be complete when it is taken in.
+    """
+    i = Inputs(spark, data_dir)
+    root = folder or dataset_folder(spark, data_dir, "voter_sketches")
+    stored = committed_subfolders(spark, root)
+    new = i.ballots
+    if stored:
+        new = INC.rows_of_loads(new, dt.date.fromisoformat(stored[-1]) + dt.timedelta(days=1), dt.date(9999, 12, 30))
+    newest = new.agg(F.to_date(F.max("LOADED_AT"))).first()[0]
+    if newest is not None:
+        PD.daily_voter_sketches(new, i.localities).write.mode("overwrite").parquet(f"{root}/{newest}")
+        stored.append(str(newest))
+    schema = "CountyName string, ReceiptDate date, Voters binary"
+    sketches = spark.read.schema(schema).parquet(*[f"{root}/{day}" for day in stored]) if stored else spark.createDataFrame([], schema)
+    return PD.voters_by_period(sketches, periods)
+
+
 def quarantine_ballots(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Split the ballot list into an accepted and a quarantined table, and return the latter with its reasons.
 
