@@ -18,7 +18,9 @@ losing a match:
    in that order are compared.
 
 A core with very many different contexts, as at the edge of a boilerplate
-passage, would not fit one task; its strings are compared by digest instead.
+passage, would not fit one task. Its contexts are cut into pieces of a few
+strings, and steps 1 and 2 are repeated on the pieces: of each context only the
+piece in which the passage ends is left, whose strings are compared by digest.
 
 Passages measured in words are found in the same way: each word is replaced by
 a code of fixed length, so that equally many words have equally many bytes.
@@ -26,6 +28,7 @@ a code of fixed length, so that equally many words have equally many bytes.
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Iterator
@@ -157,20 +160,54 @@ def sort_contexts(reach: int):
     return judge
 
 
-def string_digests(left: Column, right: Column, core: Column, count: Column, reach: int) -> Column:
-    """Digest of each string of a context, from the bytes beside its core and the core's own digest."""
+def context_pieces(left: Column, right: Column, core: Column, count: Column, reach: int) -> Column:
+    """The strings of a context in pieces, by their distance to the anchor.
 
-    @F.arrow_udf("array<bigint>")
-    def digests(lefts: pa.Array, rights: pa.Array, cores: pa.Array, counts: pa.Array) -> pa.Array:
+    Equal strings have the same distance, so they lie in pieces with the same
+    ``shared``, the digest of the bytes that all strings of a piece cover.
+    ``whole`` is the digest of all its bytes, ``strings`` those of each string.
+    """
+    size = math.isqrt(reach) + 1
+
+    @F.arrow_udf("array<struct<k:int,shared:bigint,whole:bigint,strings:array<bigint>>>")
+    def pieces(lefts: pa.Array, rights: pa.Array, cores: pa.Array, counts: pa.Array) -> pa.Array:
         out = []
         for a, b, core, n in zip(lefts.to_pylist(), rights.to_pylist(), cores.to_pylist(), counts.to_pylist(), strict=True):
-            seed = core & 0xFFFFFFFFFFFFFFFF
-            # The k-th string has len(a) - k bytes before the core; all have reach - 1 beside it.
-            found = [xxhash.xxh3_64_intdigest(b"%d|%b%b" % (len(a) - k, a[k:], b[: reach - 1 - len(a) + k]), seed) for k in range(n)]
-            out.append(np.array(found, "u8").view("i8"))
-        return pa.array(out, pa.list_(pa.int64()))
 
-    return digests(left, right, core, count)
+            def digest(far: int, near: int, before: int, after: int, core: int = core, a: bytes = a, b: bytes = b) -> int:
+                data = b"%d|%d|%b%b" % (far, near, a[len(a) - before :], b[: max(after, 0)])
+                value = xxhash.xxh3_64_intdigest(data, core & 0xFFFFFFFFFFFFFFFF)
+                return value - (value >> 63 << 64)
+
+            found, far, last = [], len(a), len(a) - n + 1
+            while far >= last:
+                low = far // size * size
+                near = max(low, last)
+                # A string has reach - 1 bytes beside the core, as many before it as its distance.
+                strings = [digest(d, d, d, reach - 1 - d) for d in range(far, near - 1, -1)]
+                shared = digest(low + size - 1, low, low, reach - low - size)
+                found.append({"k": len(a) - far, "shared": shared, "whole": digest(far, near, far, reach - 1 - near), "strings": strings})
+                far = near - 1
+            out.append(found)
+        return pa.array(out, pa.list_(pa.struct({"k": pa.int32(), "shared": pa.int64(), "whole": pa.int64(), "strings": pa.list_(pa.int64())})))
+
+    # Otherwise the optimizer repeats the function in a filter on its result.
+    return pieces.asNondeterministic()(left, right, core, count)
+
+
+def crowded_runs(edges: DataFrame, reach: int) -> DataFrame:
+    """Runs of repeated starts among the contexts of cores that are too common for one task."""
+    found = context_pieces(F.col("left"), F.col("right"), F.col("core"), F.col("b") - F.col("a"), reach)
+    pieces = edges.select("doc", "a", F.inline(found)).withColumn("a", F.col("a") + F.col("k"))
+    pieces = snapshot(pieces.select("doc", "a", (F.col("a") + F.size("strings")).alias("b"), "shared", "whole", "strings"))
+    kinds = snapshot(pieces.groupBy("shared", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc", "a", "strings")).alias("p")))
+    again = pieces.join(kinds.where("n > 1").select("shared", "whole"), ["shared", "whole"]).select("doc", "a", "b")
+
+    unlike = kinds.groupBy("shared").count().where("count > 1").select("shared")
+    strings = kinds.join(unlike, "shared").select("p.doc", "p.a", F.posexplode("p.strings").alias("k", "digest"))
+    twice = strings.groupBy("digest").count().where("count > 1").select("digest")
+    start = F.col("a") + F.col("k")
+    return again.unionByName(strings.join(twice, "digest").select("doc", start.alias("a"), (start + 1).alias("b")))
 
 
 def encoded(encode: Callable[[str | None], bytes]) -> Column:
@@ -221,12 +258,8 @@ def repeated_runs(docs: DataFrame, length: int, reach: int, encode: Callable[[st
     groups = edges.where(F.col("contexts") <= CORE_CONTEXTS)
     buckets = groups.count() // GROUP_CONTEXTS + 1
     sorted_runs = groups.groupBy(F.pmod(F.xxhash64("core"), F.lit(buckets)).alias("g")).applyInArrow(sort_contexts(reach), "doc long, a int, b int")
-    crowded = edges.where(F.col("contexts") > CORE_CONTEXTS)
-    digests = string_digests(F.col("left"), F.col("right"), F.col("core"), F.col("b") - F.col("a"), reach)
-    strings = crowded.select("doc", "a", F.posexplode(digests).alias("k", "digest"))
-    twice = strings.groupBy("digest").count().where("count > 1").select("digest")
-    single = strings.join(twice, "digest").select("doc", (F.col("a") + F.col("k")).alias("a"), (F.col("a") + F.col("k") + 1).alias("b"))
-    return alike.unionByName(again).unionByName(sorted_runs).unionByName(single)
+    crowded = crowded_runs(edges.where(F.col("contexts") > CORE_CONTEXTS), reach)
+    return alike.unionByName(again).unionByName(sorted_runs).unionByName(crowded)
 
 
 def without_runs(length: int):
