@@ -6,9 +6,9 @@ carry a segment number and, in the last one, the total length. Pages whose
 payload another record already holds become revisits of it.
 
 Archives are written and read through Spark's text files with the record
-separator as line separator, so they can lie in any store Spark reaches and a
-long archive is read by several tasks. No block holds the line that starts a
-record: a chunk ends inside any such text of a payload.
+separator as line separator, so they can lie in any store Spark reaches. They
+are compressed, so one task reads each archive. No block holds the line that
+starts a record: a chunk ends inside any such text of a payload.
 """
 
 from __future__ import annotations
