@@ -9,6 +9,7 @@ them and push the filters into the scans.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -55,6 +56,18 @@ class Cycle:
     def has_baseline(self) -> bool:
         return self.base_key is not None and self.base_source is not None
 
+    @property
+    def election_years(self) -> dict[str, int]:
+        """Election year per cohort: of its election day, else as its published key ends (G22); without either, none."""
+        years = {"NOW": self.election_day.year}
+        for tag, key in (("BASE", self.base_key), ("EXTRA", self.extra_key), ("SAME", self.same_key)):
+            ending = re.search("[0-9]{2}$", key or "")
+            if ending:
+                years[tag] = 2000 + int(ending[0])
+        if self.same_election_day is not None:
+            years["SAME"] = self.same_election_day.year
+        return years
+
 
 def cycle_from_row(row, election: str) -> Cycle:
     """Settings from a collected settings row; raises when the row is absent."""

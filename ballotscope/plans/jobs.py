@@ -428,10 +428,7 @@ def returns_by_age_band(spark: SparkSession, data_dir: str, as_of: dt.date | Non
     c = run.cycle
     base, extra = run.comparison(c.base_source, "history_base"), run.comparison(c.extra_source, "history_extra")
     members = reduce(DataFrame.unionByName, C.early_members(run.now_returned, base, extra, run.same_cut))
-    # A published key such as G22 ends with the year of its election.
-    keys = {"NOW": c.current_key, "BASE": c.base_key, "EXTRA": c.extra_key, "SAME": c.same_key}
-    years = {tag: 2000 + int(key[-2:]) for tag, key in keys.items() if key}
-    return C.returns_by_age_band(members, run.inputs.table("voter_births"), years)
+    return C.returns_by_age_band(members, run.inputs.table("voter_births"), c.election_years)
 
 
 def participation_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from ballotscope.operators import cohorts, issues
+from ballotscope.operators import cohorts, cycles, issues
 
 # All rows are made up for the tests.
 CELLS = """IDENTIFICATION_NUMBER long, CountyName string, PrecinctName string, CD string, StatusRank int,
@@ -52,6 +52,13 @@ def test_suggest_localities(spark):
     assert got == {("york", 3, 2, "A", 0.5), (" york", 1, 0, None, None), ("ely", 3, 3, "C", 2 / 3)}
 
 
+def test_election_years_without_a_year_in_the_key():
+    unset = dict.fromkeys(cycles.Cycle.__dataclass_fields__)
+    settings = {"election_day": dt.date(2026, 11, 3), "current_key": "NOW", "base_key": "G22", "extra_key": "LAST", "same_key": "PRIOR"}
+    cycle = cycles.Cycle(**{**unset, **settings, "same_election_day": dt.date(2025, 11, 4)})
+    assert cycle.election_years == {"NOW": 2026, "BASE": 2022, "SAME": 2025}
+
+
 def test_returns_by_age_band(spark):
     births = [(1, 2008), (1, 2008), (1, None), (2, 1981), (3, 1961), (4, 1990), (4, 1991), (5, 1900), (6, 2026)]
     members = [("NOW", "7", i) for i in (1, 2, 2, 3, 4, 5, 6, None)] + [("EXTRA", None, 1), ("EXTRA", None, 2)]
