@@ -75,7 +75,9 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
         probes.append(F.struct(F.lit(s).alias("s"), F.array_compact(F.array(key, *near)).alias("ball")))
     table = prints.select("f", F.explode(F.array(*entries)).alias("t"))
     probes = prints.select("f", F.explode(F.array(*probes)).alias("p")).select("f", "p.s", F.explode("p.ball").alias("k"))
-    pairs = probes.select(F.col("f").alias("a"), "s", "k").join(table.select(F.col("f").alias("b"), "t.s", "t.k"), ["s", "k"])
+    # Spark sizes exploded rows by the few they come from, and would send tens of keys per fingerprint through the driver.
+    table = table.select(F.col("f").alias("b"), "t.s", "t.k").hint("merge")
+    pairs = probes.select(F.col("f").alias("a"), "s", "k").join(table, ["s", "k"])
     close = (F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
     return pairs.where(close).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 

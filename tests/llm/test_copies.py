@@ -118,6 +118,14 @@ def test_linked_fingerprints_lose_no_pair(spark):
     assert got == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= 3}
 
 
+def test_looked_up_keys_are_not_broadcast(spark):
+    few = spark.range(2000).select((F.col("id") % 1000).alias("f")).distinct()
+    pairs = near_copies.linked_fingerprints(few)
+    assert pairs.count() > 0
+    pairs.collect()
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_fingerprints_one_bit_apart_are_linked(spark):
     prints = [5, *(5 ^ (1 << b) for b in range(63)), 5 - (1 << 63)]
     got = {tuple(r) for r in near_copies.linked_fingerprints(spark.createDataFrame([(p,) for p in prints], "f long"), 1).collect()}
