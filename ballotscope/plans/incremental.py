@@ -14,8 +14,10 @@ ballots that counted in between are kept as if the loads had come one by one.
 Small parts are merged now and then, each row once, so that few folders have to
 be read however many loads have come.
 
-Spark commits a part by writing its ``_SUCCESS`` file last. A restart goes on
-after the last committed part, so none is skipped or applied twice.
+A part gets its name once it is written whole, and is never written again. A
+restart goes on after the last part, so none is skipped or applied twice. Of
+several runs that take in the same loads at once, the first one counts and the
+others go on from there.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from pyspark.sql import types as T
 
 from ballotscope.operators import ballots as B
 from ballotscope.sources import schemas
-from ballotscope.sources.storage import committed_subfolders
+from ballotscope.sources.storage import add_subfolder, committed_subfolders
 
 VOTER_ID = "IDENTIFICATION_NUMBER"
 CHANGES = T.StructType(
@@ -74,13 +76,13 @@ class BestBallotTable:
         small = self._unmerged()
         if len(small) >= MERGED_PARTS:
             rows = self.changes(*small).where("Sign = 1").repartition(VOTER_ID)
-            rows.write.mode("overwrite").parquet(f"{self.folder}/merged/{small[-1]}")
-            self.merged.append(small[-1])
+            self.merged = add_subfolder(rows, f"{self.folder}/merged", small[-1], self.merged)
 
     def apply(self, part: str, rows: DataFrame) -> None:
         """Merge live ballot rows into the table as ``part``, whose name sorts after the earlier ones.
 
-        A part that does not has been taken in before, and changes nothing.
+        A part that does not has been taken in before, and changes nothing. Neither
+        does one that another run has overtaken; ``parts`` tells what is there then.
         """
         if self.parts and part <= self.parts[-1]:
             return
@@ -103,8 +105,7 @@ class BestBallotTable:
         replaced = F.lead("Sign").over(arrival).isNotNull()
         signs = F.array_compact(F.array(F.when(F.col("Sign") == 1, 1), F.when(replaced, -1)))
         changed = kept.withColumn("_signs", signs).select(*schemas.BALLOTS.names, "StatusRank", F.explode("_signs").alias("Sign"))
-        changed.write.mode("overwrite").parquet(f"{self.folder}/{part}")
-        self.parts.append(part)
+        self.parts = add_subfolder(changed, self.folder, part, self.parts)
         self._merge()
 
 
@@ -135,6 +136,8 @@ def catch_up(table: BestBallotTable, live: DataFrame) -> BestBallotTable:
         last = dt.date.fromisoformat(table.parts[-1].removeprefix("load-"))
         live = live.where(F.col("LOADED_AT") >= _midnight(last + dt.timedelta(days=1)))
     days = load_dates(live)
-    for some in (days[i : i + LOADS_AT_ONCE] for i in range(0, len(days), LOADS_AT_ONCE)):
+    while days:
+        some = days[:LOADS_AT_ONCE]
         table.apply(load_name(some[-1]), rows_of_loads(live, some[0], some[-1]))
+        days = [day for day in days if load_name(day) > table.parts[-1]]
     return table

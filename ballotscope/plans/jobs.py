@@ -31,7 +31,7 @@ from ballotscope.plans import publish as P
 from ballotscope.plans.run import SOURCE, ReportRun, most_common_county
 from ballotscope.sources.schemas import BALLOTS
 from ballotscope.sources.sinks import read_records, replacing, write_records
-from ballotscope.sources.storage import committed_subfolders, dataset_folder, folder_name, snapshot
+from ballotscope.sources.storage import add_subfolder, committed_subfolders, dataset_folder, folder_name, snapshot
 from ballotscope.sources.tables import Inputs, input_row_counts
 
 
@@ -570,8 +570,7 @@ def voters_by_period(
         new = INC.rows_of_loads(new, dt.date.fromisoformat(stored[-1]) + dt.timedelta(days=1), dt.date(9999, 12, 30))
     newest = new.agg(F.to_date(F.max("LOADED_AT"))).first()[0]
     if newest is not None:
-        PD.daily_voter_sketches(new, i.localities).write.mode("overwrite").parquet(f"{root}/{newest}")
-        stored.append(str(newest))
+        stored = add_subfolder(PD.daily_voter_sketches(new, i.localities), root, str(newest), stored)
     schema = "CountyName string, ReceiptDate date, Voters binary"
     sketches = spark.read.schema(schema).parquet(*[f"{root}/{day}" for day in stored]) if stored else spark.createDataFrame([], schema)
     return PD.voters_by_period(sketches, periods)

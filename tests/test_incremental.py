@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -121,3 +122,32 @@ def test_another_active_election_gets_its_own_table(spark, tmp_path):
     got = jobs.incremental_best_ballot(spark, other, folder=table)
     assert_same_rows(spark_rows(got), spark_rows(jobs.best_ballot(spark, other)))
     assert {r["ELECTION_NAME"] for r in got.collect()} == {"Primary"}
+
+
+def test_runs_side_by_side_share_one_table(spark, tmp_path, monkeypatch):
+    live = _live(spark, _spread(BALLOTS))
+    monkeypatch.setattr(INC, "LOADS_AT_ONCE", 1)
+    folder = str(tmp_path / "t")
+    first, second = INC.BestBallotTable(spark, folder), INC.BestBallotTable(spark, folder)
+    days = INC.load_dates(live)
+    first.apply(INC.load_name(days[0]), INC.rows_of_loads(live, days[0]))
+    reading = first.current()
+    # The second run started from the same empty table, and would have taken in two loads at once.
+    second.apply(INC.load_name(days[1]), INC.rows_of_loads(live, days[0], days[1]))
+    assert second.parts == first.parts
+    assert reading.count() == second.current().count() > 0
+    assert INC.catch_up(second, live).parts == [INC.load_name(d) for d in days]
+    assert_same_rows(spark_rows(INC.catch_up(first, live).current()), spark_rows(B.best_ballot(live)))
+    alone = INC.catch_up(INC.BestBallotTable(spark, str(tmp_path / "alone")), live)
+    assert_same_rows(spark_rows(second.kept_rows()), spark_rows(alone.kept_rows()))
+
+
+def test_queries_start_side_by_side(spark, tmp_path):
+    from ballotscope.plans import jobs
+
+    folder, table = write_tables(spark, str(tmp_path / "in")), str(tmp_path / "table")
+    with ThreadPoolExecutor(4) as pool:
+        runs = [pool.submit(lambda: spark_rows(jobs.morning_changes(spark, folder, folder=table))) for _ in range(4)]
+        found = [r.result() for r in runs]
+    for rows in found:
+        assert_same_rows(rows, spark_rows(jobs.morning_changes(spark, folder, folder=str(tmp_path / "alone"))))
