@@ -151,3 +151,17 @@ def test_queries_start_side_by_side(spark, tmp_path):
         found = [r.result() for r in runs]
     for rows in found:
         assert_same_rows(rows, spark_rows(jobs.morning_changes(spark, folder, folder=str(tmp_path / "alone"))))
+
+
+def test_merging_loads_moves_each_ballot_once(spark, tmp_path, monkeypatch):
+    live = _live(spark, _spread(BALLOTS))
+    table = INC.BestBallotTable(spark, str(tmp_path / "t"))
+    first, second, _ = INC.load_dates(live)
+    table.apply(INC.load_name(first), INC.rows_of_loads(live, first))
+    monkeypatch.setattr(INC, "FEW_ROWS", 0, raising=False)  # as if the load were large
+    plans = []
+    write = type(live.write).parquet
+    plan = lambda writer: writer._df._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(type(live.write), "parquet", lambda self, path, **kw: (plans.append(plan(self)), write(self, path, **kw))[1])
+    table.apply(INC.load_name(second), INC.rows_of_loads(live, second))
+    assert [p.count("hashpartitioning(IDENTIFICATION_NUMBER") for p in plans] == [1]
