@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -73,6 +74,15 @@ def test_passages_of_more_than_fifty_words_go(spark):
     assert all(r.n_chars == len(r.text) for r in got.values() if r.text)
 
 
+def test_stages_send_texts_to_workers_in_small_batches(spark):
+    session = spark.newSession()
+    texts = session.range(0, 2000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 2000).alias("text"), F.lit(1).alias("n_chars"))
+    sizes = F.arrow_udf(lambda texts: pa.array([texts.nbytes] * len(texts), pa.int64()), "long")
+    assert dict(corpus_pipeline.STAGES)["near copies"](session, texts, "").count() == 1
+    largest = texts.select(sizes("text").alias("size")).agg(F.max("size")).first()[0]
+    assert 0 < largest <= 5 << 20
+
+
 def test_repeated_links_stay(spark):
     link = "https://example.org/" + "a1b2c3d4e5" * 9
     rows = [(i, f"page {i} see {link} and {w}") for i, w in enumerate(("one", "two"))]
